@@ -49,20 +49,24 @@ def value_shares(df: DataFrame, value, by=None, digits: int = 2) -> DataFrame:
     )
 
 
-def top_n_other(df: DataFrame, label, n: int | None = 40, by=None, digits: int = 1) -> DataFrame:
+def top_n_other(df: DataFrame, label, n: int | None = 40, by=None, digits: int = 1, weight: str | None = None) -> DataFrame:
     """Top-``n`` labels by rows plus an ``Other`` row for the rest.
 
+    ``weight`` names a column of pre-aggregated row counts to sum instead of
+    counting rows.
+
     Labels are stripped (case kept); NULL and blank labels are dropped.  Ties
     break on the label.  ``Other`` is added, with ``is_other`` true, only when
     more than ``n`` labels exist; ``n`` of ``None`` or <= 0 keeps every label.
     Shares are of the non-blank rows, rounded halves-to-even.
     """
     lab = nonblank(F.col(label) if isinstance(label, str) else label)
-    df, keys, out_keys = _grouped(df.select(*_keys(by), lab.alias("value")), by)
+    w = F.col(weight) if weight else F.lit(1)
+    df, keys, out_keys = _grouped(df.select(*_keys(by), lab.alias("value"), w.alias("_w")), by)
     counts = (
         df.where(F.col("value").isNotNull())
         .groupBy(*keys, "value")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_w").cast("bigint").alias("count"))
     )
     order = Window.partitionBy(*keys).orderBy(F.desc("count"), F.asc("value"))
     ranked = counts.withColumn("rank", F.row_number().over(order))

@@ -13,24 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.functions.text import integer_value, nonblank, upper_state
 from laborlens.functions.dates import parse_date_text
-from laborlens.operators import approx, cases, cleaning, contacts, distributions, frequencies, selection
+from laborlens.operators import approx, cases, cleaning, contacts, frequencies, occupations, selection
+from laborlens.plans import report
 from laborlens.session import run_dir
-from laborlens.settings import (
-    ATTESTATION_FLAGS,
-    DATE_COLUMNS,
-    PETITION_FLAGS,
-    REPORT_YEARLY_OVERRIDE,
-    ROLE_RULES,
-    Settings,
-)
+from laborlens.settings import DATE_COLUMNS, REPORT_YEARLY_OVERRIDE, Settings
 from laborlens.sources.tables import read_table, standardize_columns, write_and_read
 
 FILINGS = "filings"
 LATER = "later_filings"
 WAGE = cleaning.ANNUAL_COLUMN
-ROLES = [r[0] for r in ROLE_RULES]
 SETTINGS = Settings()
 
 
@@ -199,177 +191,137 @@ def employer_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def case_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cases and summed worker positions per cohort (every cohort listed)."""
-    totals = frequencies.case_totals(_cohorts(spark, data_dir, selection.COHORTS), by=["cohort"])
-    return selection.cohort_frame(spark).join(totals, "cohort", "left").select(
-        "cohort",
-        F.coalesce("total_cases", F.lit(0)).cast("bigint").alias("total_cases"),
-        F.coalesce("total_positions", F.lit(0)).cast("bigint").alias("total_positions"),
-    )
+    return report.case_totals(spark, cleaned(spark, data_dir))
 
 
 def monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cases per decision month and cohort."""
-    return frequencies.monthly_cases(_cohorts(spark, data_dir, selection.COHORTS), by=["cohort"])
+    return report.monthly_cases(spark, cleaned(spark, data_dir))
 
 
 def monthly_cases_by_worksite_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct cases per decision month and worksite state."""
-    return frequencies.monthly_cases_by_state(cleaned(spark, data_dir))
+    return report.monthly_cases_by_worksite_state(spark, cleaned(spark, data_dir))
 
 
 def status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Case status distribution for all filings and data positions."""
-    rows = _cohorts(spark, data_dir, ("all", "data_positions"))
-    return frequencies.value_shares(rows, "CASE_STATUS", by=["cohort"])
+    return report.status_shares(spark, cleaned(spark, data_dir))
 
 
 def visa_class_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visa class distribution: upper-cased for all filings, as stored for data positions."""
-    rows = _cohorts(spark, data_dir, ("all", "data_positions"))
-    value = F.when(F.col("cohort") == "all", F.upper("VISA_CLASS")).otherwise(F.col("VISA_CLASS"))
-    return frequencies.value_shares(rows, value, by=["cohort"])
+    return report.visa_class_shares(spark, cleaned(spark, data_dir))
 
 
 def full_time_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full-time position answers over the cleaned filings."""
-    return frequencies.value_shares(cleaned(spark, data_dir), "FULL_TIME_POSITION")
+    return report.full_time_shares(spark, cleaned(spark, data_dir))
 
 
 def worker_positions_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated worker positions per filing row, as stored."""
-    return frequencies.value_shares(cleaned(spark, data_dir), "TOTAL_WORKER_POSITIONS")
+    return report.worker_positions_shares(spark, cleaned(spark, data_dir))
 
 
 def dependency_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers to the two employer attestations over the cleaned filings."""
-    rows = cleaned(spark, data_dir).select(
-        F.inline(F.array(*[F.struct(F.lit(f).alias("flag_column"), F.col(f).alias("value")) for f in ATTESTATION_FLAGS]))
-    )
-    return frequencies.value_shares(rows, "value", by=["flag_column"])
+    return report.dependency_shares(spark, cleaned(spark, data_dir))
 
 
 def petition_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of rows with each petition flag above zero, for all filings and data positions."""
-    df = cleaned(spark, data_dir)
-    member = {"all": F.lit(True), "data_positions": selection.is_data_position()}
-    return frequencies.nonzero_shares(df, PETITION_FLAGS, member)
+    return report.petition_flag_shares(spark, cleaned(spark, data_dir))
 
 
 def flagged_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employer names answering exactly 'Yes' to each attestation."""
-    return frequencies.flagged_employers(cleaned(spark, data_dir), ATTESTATION_FLAGS)
+    return report.flagged_employers(spark, cleaned(spark, data_dir))
 
 
 def flagged_employer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of distinct employers answering exactly 'Yes' to each attestation."""
-    flagged = frequencies.flagged_employers(cleaned(spark, data_dir), ATTESTATION_FLAGS)
-    return frequencies.flagged_employer_counts(spark, flagged, ATTESTATION_FLAGS)
-
-
-def _ranking(spark, data_dir, label, n, cohorts) -> DataFrame:
-    rows = _cohorts(spark, data_dir, cohorts)
-    return frequencies.top_n_other(rows, label, n, by=["cohort"])
+    return report.flagged_employer_counts(spark, cleaned(spark, data_dir))
 
 
 def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 most frequent occupations plus Other, over all cleaned filings."""
-    return _ranking(spark, data_dir, "SOC_TITLE", SETTINGS.top_n_occupations, ("all",))
+    return report.top_occupations(spark, cleaned(spark, data_dir))
 
 
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 largest employers plus Other, per cohort."""
-    return _ranking(spark, data_dir, "EMPLOYER_NAME", SETTINGS.top_n_labels, selection.COHORTS)
+    return report.top_employers(spark, cleaned(spark, data_dir))
 
 
 def top_employer_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer state ranking, top 40 plus Other, per cohort."""
-    return _ranking(spark, data_dir, "EMPLOYER_STATE", SETTINGS.top_n_labels, selection.COHORTS)
+    return report.top_employer_states(spark, cleaned(spark, data_dir))
 
 
 def top_worksite_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Worksite state ranking, top 40 plus Other, per cohort."""
-    return _ranking(spark, data_dir, "WORKSITE_STATE", SETTINGS.top_n_labels, selection.COHORTS)
-
-
-# ---------------------------------------------------------------- wage distributions
+    return report.top_worksite_states(spark, cleaned(spark, data_dir))
 
 
 def occupation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median annual wage of every occupation with at least 50 wage rows."""
-    return distributions.occupation_medians(cleaned(spark, data_dir), WAGE, SETTINGS.min_group_rows)
+    return report.occupation_medians(spark, cleaned(spark, data_dir))
 
 
-def occupation_median_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest and ten lowest occupation medians among occupations with at least 500 rows."""
-    meds = distributions.occupation_medians(cleaned(spark, data_dir), WAGE, SETTINGS.min_extreme_rows)
-    return distributions.median_extremes(meds, "SOC_TITLE", SETTINGS.extremes)
+def occupation_median_extremes(spark: SparkSession, data_dir: str, min_rows: int = SETTINGS.min_extreme_rows) -> DataFrame:
+    """The ten highest and ten lowest occupation medians among occupations with at least ``min_rows`` rows."""
+    return report.occupation_median_extremes(spark, cleaned(spark, data_dir), min_rows)
 
 
 def occupation_state_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median annual wage per occupation and worksite state, for pairs with at least 50 rows."""
-    df = cleaned(spark, data_dir).select(
-        nonblank("SOC_TITLE").alias("SOC_TITLE"), upper_state("WORKSITE_STATE").alias("WORKSITE_STATE"), WAGE
-    ).where(F.col("SOC_TITLE").isNotNull() & F.col("WORKSITE_STATE").isNotNull())
-    return distributions.group_medians(df, ["SOC_TITLE", "WORKSITE_STATE"], WAGE, SETTINGS.min_group_rows)
+    return report.occupation_state_medians(spark, cleaned(spark, data_dir))
 
 
 def wage_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deciles of annual wage over the cleaned filings, with a formatted value."""
-    return distributions.quantile_table(cleaned(spark, data_dir), WAGE, SETTINGS.quantile_step, formatted=True)
+    return report.wage_deciles(spark, cleaned(spark, data_dir))
 
 
 def wage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of annual wage."""
-    return distributions.describe_numeric(cleaned(spark, data_dir), WAGE)
+    return report.wage_summary(spark, cleaned(spark, data_dir))
 
 
 def wage_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of annual wage over the cleaned filings."""
-    return distributions.box_stats(cleaned(spark, data_dir), WAGE).drop("n")
+    return report.wage_box_stats(spark, cleaned(spark, data_dir))
 
 
 def wage_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows whose annual wage lies beyond the box-plot whiskers."""
-    df = cleaned(spark, data_dir).select("CASE_NUMBER", "EMPLOYER_NAME", "SOC_TITLE", WAGE)
-    stats = distributions.box_stats(df, WAGE)
-    return distributions.box_outliers(df, stats, WAGE)
-
-
-def _role_wages_by_cohort(spark, data_dir) -> DataFrame:
-    rows = _cohorts(spark, data_dir, ("all", "transfers"))
-    return selection.role_wages(rows, WAGE, keep=("cohort",))
+    return report.wage_box_outliers(spark, cleaned(spark, data_dir))
 
 
 def role_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of annual wage per analytics role, for all filings and transfers."""
-    stats = distributions.box_stats(_role_wages_by_cohort(spark, data_dir), WAGE, by=["cohort", "role"])
-    return stats.select("cohort", "role", "n", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
+    return report.role_box_stats(spark, cleaned(spark, data_dir))
 
 
 def role_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wide decile table of annual wage by analytics role, for all filings and transfers."""
-    groups = selection.cohort_frame(spark, ("all", "transfers"))
-    return distributions.role_quantiles(
-        _role_wages_by_cohort(spark, data_dir), ROLES, SETTINGS.quantile_step, by=["cohort"], groups=groups
-    )
+    return report.role_deciles(spark, cleaned(spark, data_dir))
 
 
 def employer_wage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer: rows, distinct cases, positions, median wage and data-position rows."""
-    df = cleaned(spark, data_dir).select(
-        nonblank("EMPLOYER_NAME").alias("EMPLOYER_NAME"),
-        "CASE_NUMBER",
-        integer_value("TOTAL_WORKER_POSITIONS").alias("_positions"),
-        WAGE,
-        selection.is_data_position().alias("_position"),
-    ).where(F.col("EMPLOYER_NAME").isNotNull())
-    return df.groupBy("EMPLOYER_NAME").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("CASE_NUMBER").alias("cases"),
-        F.coalesce(F.sum("_positions"), F.lit(0)).cast("bigint").alias("positions"),
-        F.median(WAGE).alias("median_annual"),
-        F.count_if("_position").alias("data_position_rows"),
-    )
+    return report.employer_wage_profile(spark, cleaned(spark, data_dir))
+
+
+def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cohort report: write the cleaned table once, then every report table from it.
+
+    Returns the index of written tables with their row counts and paths.
+    """
+    base = run_dir(spark, "cohort_report")
+    clean = write_and_read(spark, cleaned(spark, data_dir), f"{base}/cleaned")
+    return report.write_report(spark, clean, f"{base}/tables")
 
 
 # ---------------------------------------------------------------- cases
@@ -395,6 +347,11 @@ def merge_release_into_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.view()
 
 
+def occupation_from_job_title(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested occupations for filings without one, learned from both releases' labelled filings."""
+    return occupations.occupation_from_job_title(releases(spark, data_dir))
+
+
 # ---------------------------------------------------------------- approximate
 
 
