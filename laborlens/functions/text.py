@@ -25,9 +25,11 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
-# Case folds that expand one character into several (full Unicode case folding),
-# limited to those that fold into Latin letters.
-MULTI_CHAR_FOLDS = (
+# Case folds into Latin letters that Spark's lower() does not make: characters
+# that expand into several (full Unicode case folding) and two that fold to ASCII.
+SPECIAL_FOLDS = (
+    ("ſ", "s"),  # long s
+    ("K", "k"),  # Kelvin sign
     ("ß", "ss"),  # sharp s
     ("ẞ", "ss"),  # capital sharp s
     ("ﬀ", "ff"),
@@ -58,23 +60,51 @@ def nonblank(c: Column | str) -> Column:
 
 
 def casefold(c: Column | str) -> Column:
-    """Unicode case folding: expand ligatures and sharp s, then fold case."""
-    out = col(c)
-    for src, dst in MULTI_CHAR_FOLDS:
+    """Unicode case folding: expand ligatures and sharp s, then lower-case.
+
+    All-ASCII text (the common case) is only lower-cased.
+    """
+    c = col(c)
+    out = c
+    for src, dst in SPECIAL_FOLDS:
         out = F.replace(out, F.lit(src), F.lit(dst))
-    return F.lower(F.upper(out))
+    return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(F.lower(out))
 
 
 def _alternation(words: Iterable[str]) -> str:
     return "|".join(re.sub(r"([\\.^$|?*+()\[\]{}])", r"\\\1", w) for w in words)
 
 
+def _is_ascii(c: Column) -> Column:
+    """True when every character is ASCII (as many UTF-8 bytes as characters)."""
+    return F.octet_length(c) == F.length(c)
+
+
+def _substring_test(c: Column, words, test) -> Column:
+    lowered = F.lower(c)
+    hit = None
+    for w in sorted({w.lower() for w in words}):
+        t = test(lowered, w)
+        hit = t if hit is None else hit | t
+    return hit
+
+
 def contains_any(c: Column | str, words: Iterable[str]) -> Column:
-    """True when the text contains any word, ignoring case (also non-ASCII); NULL never matches."""
+    """True when the text contains any word, ignoring case (also non-ASCII); NULL never matches.
+
+    ASCII text with ASCII words is matched by plain substring tests on the
+    lower-cased text; other text goes through a Unicode case-insensitive regular
+    expression, which compares characters the way Python's IGNORECASE does.
+    """
     words = list(words)
     if not words:
         return F.lit(False)
-    return F.coalesce(col(c).rlike("(?iu)(?:" + _alternation(words) + ")"), F.lit(False))
+    c = col(c)
+    regex = c.rlike("(?iu)(?:" + _alternation(words) + ")")
+    if any(not w.isascii() for w in words):
+        return F.coalesce(regex, F.lit(False))
+    fast = _substring_test(c, words, lambda s, w: s.contains(w))
+    return F.coalesce(F.when(_is_ascii(c), fast).otherwise(regex), F.lit(False))
 
 
 def starts_with_any(c: Column | str, prefixes: Iterable[str]) -> Column:
@@ -82,7 +112,12 @@ def starts_with_any(c: Column | str, prefixes: Iterable[str]) -> Column:
     prefixes = list(prefixes)
     if not prefixes:
         return F.lit(False)
-    return F.coalesce(col(c).rlike("(?iu)^(?:" + _alternation(prefixes) + ")"), F.lit(False))
+    c = col(c)
+    regex = c.rlike("(?iu)^(?:" + _alternation(prefixes) + ")")
+    if any(not p.isascii() for p in prefixes):
+        return F.coalesce(regex, F.lit(False))
+    fast = _substring_test(c, prefixes, lambda s, p: s.startswith(p))
+    return F.coalesce(F.when(_is_ascii(c), fast).otherwise(regex), F.lit(False))
 
 
 def folded_in(c: Column | str, targets: Iterable[str]) -> Column:

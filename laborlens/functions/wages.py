@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laborlens.functions.text import WHITESPACE_CLASS, col, ustrip
+from laborlens.functions.text import WHITESPACE, col, ustrip
 from laborlens.settings import ANNUAL_FACTORS, UNIT_CUTOFFS
 
 # A plain positive decimal: optional '+', digits with an optional point (or a
@@ -24,25 +24,31 @@ def parse_amount(c: Column | str) -> Column:
     first '-' (so a range gives its lower end) and parses a plain decimal.
     Anything else, including negative numbers, is NULL.
     """
-    cleaned = F.regexp_replace(col(c), "[,$" + WHITESPACE_CLASS + "]", "")
+    cleaned = F.translate(col(c), "$," + WHITESPACE, "")
     head = F.substring_index(cleaned, "-", 1)
-    return F.when(head.rlike(AMOUNT_TEXT), head.try_cast("double"))
+    number = F.regexp_extract(head, "^(" + AMOUNT_TEXT[1:-1] + ")$", 1)
+    return F.nullif(number, F.lit("")).try_cast("double")
 
 
 def normalize_pay_unit(c: Column | str) -> Column:
     """Pay unit text -> HOUR, WEEK, BI-WEEKLY, MONTH, YEAR or NULL."""
     t = F.replace(F.upper(ustrip(c)), F.lit("_"), F.lit("-"))
-    return (
-        F.when(t.isin("BIWEEKLY", "BI-WEEKLY"), F.lit("BI-WEEKLY"))
-        .when(t.isin("HOUR", "WEEK", "MONTH", "YEAR"), t)
-    )
+    return F.try_element_at(_constant_map(UNIT_SPELLINGS), t)
+
+
+# Accepted pay-unit spellings after strip, upper-casing and '_' -> '-'.
+UNIT_SPELLINGS = {"HOUR": "HOUR", "WEEK": "WEEK", "BIWEEKLY": "BI-WEEKLY", "BI-WEEKLY": "BI-WEEKLY", "MONTH": "MONTH", "YEAR": "YEAR"}
+
+
+def _constant_map(table: Mapping) -> Column:
+    """A literal map; looking a value up reads it once, unlike a chain of CASE branches."""
+    if not table:
+        return F.create_map().cast("map<string,double>")
+    return F.create_map(*[F.lit(x) for kv in table.items() for x in kv])
 
 
 def _unit_lookup(unit: Column, table: Mapping[str, float]) -> Column:
-    expr = None
-    for key, value in table.items():
-        expr = (F.when if expr is None else expr.when)(unit == F.lit(key), F.lit(float(value)))
-    return expr if expr is not None else F.lit(None).cast("double")
+    return F.try_element_at(_constant_map({k: float(v) for k, v in table.items()}), unit)
 
 
 def annualize(amount: Column | str, unit: Column | str, factors: Mapping[str, float] = ANNUAL_FACTORS) -> Column:

@@ -58,6 +58,9 @@ WAGE_CASES = [
     (".5", "Hour", 0.5, "HOUR", 1040.0, True),
     ("TBD", "year ", None, "YEAR", None, True),
     ("125000", "Per Year", 125000.0, None, 125000.0, True),
+    ("x5", "Hour", None, "HOUR", None, True),
+    ("5x", "Hour", None, "HOUR", None, True),
+    ("1.2.3", "Hour", None, "HOUR", None, True),
 ]
 
 
@@ -174,3 +177,24 @@ def test_position_rule_and_roles_differ(spark):
     ).collect()
     for row, case in zip(rows, TITLE_CASES):
         assert tuple(row) == case[2:], case
+
+
+def test_keyword_match_folds_like_python_ignorecase(spark):
+    import re
+
+    titles = ["DATA SCİENTIST", "data ſcientist", "Dataſcience", "BUSINESS ANALYſT", "ﬁnance data analyst", "daTa sCıentist"]
+    words = ["Data Scientist", "Business Analyst", "Data Analyst"]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = [r[0] for r in df.select(contains_any("t", words)).collect()]
+    pattern = re.compile("|".join(re.escape(w) for w in words), re.IGNORECASE)
+    assert got == [bool(pattern.search(t)) for t in titles]
+
+
+def test_casefold_matches_python_for_latin_targets(spark):
+    from laborlens.functions import folded_in
+
+    titles = ["Data Scientiſts", "DATA SCIENTISTS", " business intelligence analysts ", "Data Scientist", "Data ScienKists", None]
+    df = spark.createDataFrame([(t,) for t in titles], "t string")
+    got = [r[0] for r in df.select(folded_in("t", ["Data Scientists", "Business Intelligence Analysts"])).collect()]
+    targets = {"data scientists", "business intelligence analysts"}
+    assert got == [t is not None and t.strip().casefold() in targets for t in titles]
