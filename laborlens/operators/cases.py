@@ -17,23 +17,29 @@ def repeated_cases(releases: dict[str, DataFrame]) -> DataFrame:
     """Case numbers on two or more rows across releases, with counts per release.
 
     ``releases`` maps a release name to its rows.  ``distinct_rows`` counts
-    distinct full rows after the releases are aligned by column name.  Two
-    aggregates: rows per distinct full row (spread by the whole row), then per
-    case.
+    distinct full rows after the releases are aligned by column name.  Row
+    counts per case come from the case column alone; the full-row distinct
+    runs only over the rows of repeated cases (a semi join), spread by the
+    whole row.
     """
     names = list(releases)
     tagged = [df.withColumn("_release", F.lit(name)) for name, df in releases.items()]
     union = union_periods(*tagged)
-    row_cols = [c for c in union.columns if c != "_release"]
-    per_row = union.groupBy(*row_cols).agg(
-        *[F.count_if(F.col("_release") == F.lit(n)).alias(f"_n{i}") for i, n in enumerate(names)]
+    per_case = (
+        union.groupBy("CASE_NUMBER")
+        .agg(*[F.count_if(F.col("_release") == F.lit(n)).alias(f"_n{i}") for i, n in enumerate(names)])
+        .withColumn("rows", sum((F.col(f"_n{i}") for i in range(len(names))), F.lit(0)).cast("bigint"))
+        .where(F.col("rows") >= 2)
     )
-    per_case = per_row.groupBy("CASE_NUMBER").agg(
-        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(names))],
-        F.count(F.lit(1)).alias("distinct_rows"),
+    row_cols = [c for c in union.columns if c != "_release"]
+    distinct_rows = (
+        union.join(per_case.select("CASE_NUMBER"), "CASE_NUMBER", "left_semi")
+        .select(*row_cols)
+        .distinct()
+        .groupBy("CASE_NUMBER")
+        .agg(F.count(F.lit(1)).alias("distinct_rows"))
     )
-    total = sum((F.col(f"_n{i}") for i in range(len(names))), F.lit(0))
-    return per_case.withColumn("rows", total.cast("bigint")).where(F.col("rows") >= 2)
+    return per_case.join(distinct_rows, "CASE_NUMBER")
 
 
 def case_rows_summary(rows: DataFrame, priority: int) -> DataFrame:

@@ -106,18 +106,33 @@ def describe_numeric(df: DataFrame, value_col: str) -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, value_col: str, keys) -> DataFrame:
+    """(group, value, freq): non-NULL values counted per group.
+
+    Pre-aggregating repeated values before any shuffle keeps later passes small
+    even when one group holds a large share of the rows.
+    """
+    return (
+        df.where(F.col(value_col).isNotNull())
+        .groupBy(*keys, value_col)
+        .agg(F.count(F.lit(1)).alias("_freq"))
+    )
+
+
 def box_stats(df: DataFrame, value_col: str, by=None) -> DataFrame:
     """Quartiles, 1.5 IQR fences, whiskers and outlier counts per group.
 
     A whisker is the furthest value within its fence, never inside the box.
-    Two aggregates: quartiles per group, then (after a broadcast join of the
-    per-group fences) the whisker extremes and outlier counts.
+    Both passes run over per-group value counts: exact weighted quartiles,
+    then (after a broadcast join of the per-group fences) the whisker extremes
+    and outlier counts.
     """
-    df, keys, out_keys = _grouped(df.where(F.col(value_col).isNotNull()), by)
+    df, keys, out_keys = _grouped(df, by)
+    counts = value_counts(df, value_col, keys)
     v = F.col(value_col)
-    quart = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
+    quart = counts.groupBy(*keys).agg(
+        F.sum("_freq").alias("n"),
+        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_freq")).alias("_q"),
     ).select(
         *keys, "n",
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
@@ -127,17 +142,17 @@ def box_stats(df: DataFrame, value_col: str, by=None) -> DataFrame:
             "upper_fence": F.col("q3") + F.lit(1.5) * F.col("iqr"),
         }
     )
-    fenced = df.join(F.broadcast(quart.select(*keys, "lower_fence", "upper_fence")), keys)
+    fenced = counts.join(F.broadcast(quart.select(*keys, "lower_fence", "upper_fence")), keys)
     ends = fenced.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("_lo"),
         F.max(F.when(v <= F.col("upper_fence"), v)).alias("_hi"),
-        F.count_if((v < F.col("lower_fence")) | (v > F.col("upper_fence"))).alias("outliers"),
+        F.sum(F.when((v < F.col("lower_fence")) | (v > F.col("upper_fence")), F.col("_freq")).otherwise(0)).alias("outliers"),
     )
     return quart.join(ends, keys).select(
-        *out_keys, "n", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
+        *out_keys, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
         F.least(F.col("_lo"), F.col("q1")).alias("lower_whisker"),
         F.greatest(F.col("_hi"), F.col("q3")).alias("upper_whisker"),
-        "outliers",
+        F.col("outliers").cast("bigint").alias("outliers"),
     )
 
 

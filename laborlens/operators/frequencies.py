@@ -137,13 +137,26 @@ def monthly_cases(df: DataFrame, by=None, date_col: str = "DECISION_DATE", fallb
     """Distinct cases per month of the decision date.
 
     The fallback date is used for a whole group only when its decision date is
-    NULL on every row; otherwise rows without a decision date are dropped.  The
-    choice is a one-row-per-group aggregate joined back to the rows.
+    NULL on every row; otherwise rows without a decision date are dropped.
+    Rows are first reduced to distinct (group, decision month, fallback month,
+    case); the per-group choice and the counts both read that one shuffle.
     """
-    rows = month_rows(df, by, date_col, fallback_col)
+    df, keys, out_keys = _grouped(df, by)
+    pairs = df.select(
+        *keys,
+        month_key(date_col).alias("_dm"),
+        month_key(fallback_col).alias("_fm"),
+        "CASE_NUMBER",
+    ).distinct()
+    flags = pairs.groupBy(*keys).agg(F.max(F.col("_dm").isNotNull()).alias("_has_date"))
+    chosen = F.when(F.col("_has_date"), F.col("_dm")).otherwise(F.col("_fm"))
     return (
-        rows.groupBy(*_keys(by), "DECISION_MONTH")
+        pairs.join(F.broadcast(flags), keys)
+        .select(*keys, chosen.alias("DECISION_MONTH"), "CASE_NUMBER")
+        .where(F.col("DECISION_MONTH").isNotNull())
+        .groupBy(*keys, "DECISION_MONTH")
         .agg(F.count_distinct("CASE_NUMBER").alias("CASE_COUNT"))
+        .select(*out_keys, "DECISION_MONTH", "CASE_COUNT")
     )
 
 
