@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.rounding import thousands
 from laborlens.functions.text import nonblank
+from laborlens.operators.joins import join_group_table
 
 
 def quantile_grid(step: float = 0.10) -> list[tuple[int, float]]:
@@ -142,7 +143,7 @@ def box_stats(df: DataFrame, value_col: str, by=None) -> DataFrame:
             "upper_fence": F.col("q3") + F.lit(1.5) * F.col("iqr"),
         }
     )
-    fenced = counts.join(F.broadcast(quart.select(*keys, "lower_fence", "upper_fence")), keys)
+    fenced = join_group_table(counts, quart.select(*keys, "lower_fence", "upper_fence"), keys)
     ends = fenced.groupBy(*keys).agg(
         F.min(F.when(v >= F.col("lower_fence"), v)).alias("_lo"),
         F.max(F.when(v <= F.col("upper_fence"), v)).alias("_hi"),
@@ -169,7 +170,7 @@ def box_outliers(df: DataFrame, stats: DataFrame, value_col: str, by=None, keep=
     cols = list(keep) if keep else [c for c in df.columns if c != "_group"]
     return (
         df.where(v.isNotNull())
-        .join(F.broadcast(whiskers), keys)
+        .transform(lambda d: join_group_table(d, whiskers, keys))
         .withColumn("side", side)
         .where(F.col("side").isNotNull())
         .select(*cols, "side")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from laborlens.functions.dates import month_key
 from laborlens.functions.rounding import percent, round_exact, round_half_even
 from laborlens.functions.text import decimal_value, integer_value, nonblank, upper_state
+from laborlens.operators.joins import join_group_table
 
 
 def _keys(by) -> list[str]:
@@ -44,7 +45,7 @@ def value_shares(df: DataFrame, value, by=None, digits: int = 2) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count"))
     )
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("_total"))
-    return counts.join(F.broadcast(totals), keys).select(
+    return join_group_table(counts, totals, keys).select(
         *out_keys, "value", "count", round_half_even(percent("count", "_total"), digits).alias("pct")
     )
 
@@ -84,7 +85,7 @@ def top_n_other(df: DataFrame, label, n: int | None = 40, by=None, digits: int =
             F.lit(True).alias("is_other"),
         )
         top = top.unionByName(other)
-    return top.join(F.broadcast(totals), keys).select(
+    return join_group_table(top, totals, keys).select(
         *out_keys,
         F.col("rank").cast("int").alias("rank"),
         "value",
@@ -151,7 +152,7 @@ def monthly_cases(df: DataFrame, by=None, date_col: str = "DECISION_DATE", fallb
     flags = pairs.groupBy(*keys).agg(F.max(F.col("_dm").isNotNull()).alias("_has_date"))
     chosen = F.when(F.col("_has_date"), F.col("_dm")).otherwise(F.col("_fm"))
     return (
-        pairs.join(F.broadcast(flags), keys)
+        join_group_table(pairs, flags, keys)
         .select(*keys, chosen.alias("DECISION_MONTH"), "CASE_NUMBER")
         .where(F.col("DECISION_MONTH").isNotNull())
         .groupBy(*keys, "DECISION_MONTH")
@@ -182,7 +183,7 @@ def month_rows(df: DataFrame, by=None, date_col: str = "DECISION_DATE", fallback
     flags = df.groupBy(*keys).agg(F.max(F.col(date_col).isNotNull()).alias("_has_date"))
     chosen = F.when(F.col("_has_date"), F.col(date_col)).otherwise(F.col(fallback_col))
     return (
-        df.join(F.broadcast(flags), keys)
+        join_group_table(df, flags, keys)
         .withColumn("DECISION_MONTH", month_key(chosen))
         .where(F.col("DECISION_MONTH").isNotNull())
         .drop("_has_date", "_group")

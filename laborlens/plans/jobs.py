@@ -249,6 +249,11 @@ def top_occupations(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.top_occupations(spark, cleaned(spark, data_dir))
 
 
+def top_occupations_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 40 most frequent occupations plus Other, for every cohort."""
+    return report.top_occupations_by_cohort(spark, cleaned(spark, data_dir))
+
+
 def top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 40 largest employers plus Other, per cohort."""
     return report.top_employers(spark, cleaned(spark, data_dir))
@@ -284,6 +289,11 @@ def wage_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.wage_deciles(spark, cleaned(spark, data_dir))
 
 
+def wage_deciles_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deciles of annual wage for every cohort, with a formatted value."""
+    return report.wage_deciles_by_cohort(spark, cleaned(spark, data_dir))
+
+
 def wage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of annual wage."""
     return report.wage_summary(spark, cleaned(spark, data_dir))
@@ -320,7 +330,8 @@ def cohort_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the index of written tables with their row counts and paths.
     """
     base = run_dir(spark, "cohort_report")
-    clean = write_and_read(spark, cleaned(spark, data_dir), f"{base}/cleaned")
+    cores = spark.sparkContext.defaultParallelism
+    clean = write_and_read(spark, cleaned(spark, data_dir), f"{base}/cleaned", min_files=cores)
     return report.write_report(spark, clean, f"{base}/tables")
 
 

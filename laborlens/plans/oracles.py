@@ -292,6 +292,7 @@ FLAGGED_EMPLOYER_COUNTS_SQL = (
     "LEFT JOIN f USING (flag_column) GROUP BY d.flag_column"
 )
 TOP_OCCUPATIONS_SQL = _top(["all"], "SOC_TITLE", 30)
+TOP_OCCUPATIONS_BY_COHORT_SQL = _top(["all", "data_positions", "transfers"], "SOC_TITLE", 40)
 TOP_EMPLOYERS_SQL = _top(["all", "data_positions", "transfers"], "EMPLOYER_NAME", 40)
 TOP_EMPLOYER_STATES_SQL = _top(["all", "data_positions", "transfers"], "EMPLOYER_STATE", 40)
 TOP_WORKSITE_STATES_SQL = _top(["all", "data_positions", "transfers"], "WORKSITE_STATE", 40)
@@ -323,6 +324,12 @@ WAGE_DECILES_SQL = (
     "SELECT CAST((i - 1) * 10 AS INTEGER) AS percentile, qs[i] AS value, format('{:,.0f}', qs[i]) AS value_fmt "
     "FROM q, range(1, 12) r(i)"
 )
+WAGE_DECILES_BY_COHORT_SQL = (
+    f"WITH {COHORTS_CTE}, q AS (SELECT cohort, {_quantiles('OFFERED_WAGE_ANNUAL_USD', DECILES)} AS qs FROM cohorts "
+    "WHERE OFFERED_WAGE_ANNUAL_USD IS NOT NULL GROUP BY cohort) "
+    "SELECT cohort, CAST((i - 1) * 10 AS INTEGER) AS percentile, qs[i] AS value, format('{:,.0f}', qs[i]) AS value_fmt "
+    "FROM q, range(1, 12) r(i)"
+)
 WAGE_SUMMARY_SQL = (
     f"WITH {CLEAN_CTE}, q AS (SELECT CAST(count(OFFERED_WAGE_ANNUAL_USD) AS BIGINT) AS count, avg(OFFERED_WAGE_ANNUAL_USD) AS mean, "
     "stddev_samp(OFFERED_WAGE_ANNUAL_USD) AS std, min(OFFERED_WAGE_ANNUAL_USD) AS min, "
@@ -443,6 +450,7 @@ def oracle_queries() -> dict[str, str]:
         "flagged_employers": FLAGGED_EMPLOYERS_SQL,
         "flagged_employer_counts": FLAGGED_EMPLOYER_COUNTS_SQL,
         "top_occupations": TOP_OCCUPATIONS_SQL,
+        "top_occupations_by_cohort": TOP_OCCUPATIONS_BY_COHORT_SQL,
         "top_employers": TOP_EMPLOYERS_SQL,
         "top_employer_states": TOP_EMPLOYER_STATES_SQL,
         "top_worksite_states": TOP_WORKSITE_STATES_SQL,
@@ -450,6 +458,7 @@ def oracle_queries() -> dict[str, str]:
         "occupation_state_medians": OCCUPATION_STATE_MEDIANS_SQL,
         "occupation_median_extremes": OCCUPATION_MEDIAN_EXTREMES_SQL,
         "wage_deciles": WAGE_DECILES_SQL,
+        "wage_deciles_by_cohort": WAGE_DECILES_BY_COHORT_SQL,
         "wage_summary": WAGE_SUMMARY_SQL,
         "wage_box_stats": WAGE_BOX_STATS_SQL,
         "wage_box_outliers": WAGE_BOX_OUTLIERS_SQL,

@@ -103,6 +103,11 @@ def top_occupations(spark: SparkSession, clean: DataFrame) -> DataFrame:
     return _ranking(clean, "SOC_TITLE", SETTINGS.top_n_occupations, ("all",))
 
 
+def top_occupations_by_cohort(spark: SparkSession, clean: DataFrame) -> DataFrame:
+    """The 40 most frequent occupations plus Other, for every cohort."""
+    return _ranking(clean, "SOC_TITLE", SETTINGS.top_n_labels, selection.COHORTS)
+
+
 def top_employers(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """The 40 largest employers plus Other, per cohort."""
     return _ranking(clean, "EMPLOYER_NAME", SETTINGS.top_n_labels, selection.COHORTS)
@@ -145,6 +150,13 @@ def wage_deciles(spark: SparkSession, clean: DataFrame) -> DataFrame:
     return distributions.quantile_table(clean, WAGE, SETTINGS.quantile_step, formatted=True)
 
 
+def wage_deciles_by_cohort(spark: SparkSession, clean: DataFrame) -> DataFrame:
+    """Deciles of annual wage for every cohort, with a formatted value."""
+    return distributions.quantile_table(
+        _cohorts(clean, selection.COHORTS), WAGE, SETTINGS.quantile_step, by=["cohort"], formatted=True
+    )
+
+
 def wage_summary(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Count, mean, deviation, extremes and quartiles of annual wage."""
     return distributions.describe_numeric(clean, WAGE)
@@ -208,6 +220,7 @@ TABLES = (
     "status_shares",
     "visa_class_shares",
     "top_occupations",
+    "top_occupations_by_cohort",
     "full_time_shares",
     "worker_positions_shares",
     "petition_flag_shares",
@@ -215,6 +228,7 @@ TABLES = (
     "top_employer_states",
     "top_worksite_states",
     "wage_deciles",
+    "wage_deciles_by_cohort",
     "wage_summary",
     "wage_box_stats",
     "wage_box_outliers",

@@ -68,8 +68,17 @@ def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "over
     writer.parquet(path)
 
 
-def write_and_read(spark: SparkSession, df: DataFrame, path: str, partition_by=None) -> DataFrame:
-    """Write a table and return it read back, cutting the lineage at the write."""
+def write_and_read(
+    spark: SparkSession, df: DataFrame, path: str, partition_by=None, min_files: int | None = None
+) -> DataFrame:
+    """Write a table and return it read back, cutting the lineage at the write.
+
+    With ``min_files``, a table computed in fewer partitions is spread
+    round-robin over that many files first, so later jobs reading it get that
+    many scan tasks; a table with enough partitions is written as it is.
+    """
+    if min_files and df.rdd.getNumPartitions() < min_files:
+        df = df.repartition(min_files)
     write_parquet(df, path, partition_by)
     out = spark.read.parquet(path)
     return out.select(*df.columns)
