@@ -145,6 +145,17 @@ def decimal_value(c: Column | str) -> Column:
     return F.when(s.rlike(DECIMAL_TEXT), s.try_cast("double"))
 
 
+def tags(pairs, element_type: str = "string") -> Column:
+    """Array of the values whose condition holds, in order.
+
+    Built by concatenating one-element arrays, which stays inside generated
+    code (unlike compacting an array of NULLs with a lambda).
+    """
+    empty = F.array().cast(f"array<{element_type}>")
+    parts = [F.when(cond, F.array(value)).otherwise(empty) for cond, value in pairs]
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
 def upper_state(c: Column | str) -> Column:
     """A state code stripped and upper-cased; blank becomes NULL."""
     return F.upper(nonblank(c))

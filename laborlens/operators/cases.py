@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from laborlens.functions.text import is_integer_text
+from laborlens.functions.text import is_integer_text, tags
 from laborlens.operators.cleaning import union_periods
 from laborlens.settings import INTEGER_FIELDS
 
@@ -131,10 +131,8 @@ def invalid_integer_values(df: DataFrame, columns=INTEGER_FIELDS) -> DataFrame:
     covers every field.
     """
     present = [c for c in columns if c in df.columns]
-    entries = F.array(
-        *[
-            F.when(~is_integer_text(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")))
-            for c in present
-        ]
+    entries = tags(
+        [(~is_integer_text(c), F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"))) for c in present],
+        "struct<column_name:string,raw_value:string>",
     )
-    return df.select("CASE_NUMBER", F.inline(F.array_compact(entries)))
+    return df.select("CASE_NUMBER", F.inline(entries))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.dates import month_key
 from laborlens.functions.rounding import percent, round_exact, round_half_even
-from laborlens.functions.text import decimal_value, integer_value, nonblank, upper_state
+from laborlens.functions.text import decimal_value, integer_value, nonblank, tags, upper_state
 from laborlens.operators.joins import join_group_table
 
 
@@ -192,7 +192,7 @@ def month_rows(df: DataFrame, by=None, date_col: str = "DECISION_DATE", fallback
 
 def flagged_employers(df: DataFrame, flags=("H_1B_DEPENDENT", "SUPPORT_H1B"), answer: str = "Yes") -> DataFrame:
     """Distinct employer names (NULL is one value) per flag answered exactly ``answer``."""
-    hits = F.array_compact(F.array(*[F.when(F.col(f) == F.lit(answer), F.lit(f)) for f in flags]))
+    hits = tags([(F.coalesce(F.col(f) == F.lit(answer), F.lit(False)), F.lit(f)) for f in flags])
     return (
         df.select(F.explode(hits).alias("flag_column"), "EMPLOYER_NAME")
         .distinct()

@@ -10,6 +10,7 @@ from laborlens.functions.text import (
     folded_in,
     integer_value,
     starts_with_any,
+    tags,
     upper_state,
 )
 from laborlens.settings import (
@@ -104,7 +105,7 @@ def tag_roles(df: DataFrame, rules=ROLE_RULES) -> DataFrame:
 
 def role_array(rules=ROLE_RULES) -> Column:
     """Array of the role names a row matches."""
-    return F.array_compact(F.array(*[F.when(c, F.lit(n)) for n, c in role_flags(rules).items()]))
+    return tags([(c, F.lit(n)) for n, c in role_flags(rules).items()])
 
 
 def role_wages(df: DataFrame, wage_col: str = "OFFERED_WAGE_ANNUAL_USD", keep=("CASE_NUMBER",), rules=ROLE_RULES) -> DataFrame:
@@ -124,7 +125,7 @@ def cohort_array(soc_targets=SOC_TARGETS, keywords=JOB_TITLE_KEYWORDS, cohorts=C
         "data_positions": pos,
         "transfers": pos & changes_employer(),
     }
-    return F.array_compact(F.array(*[F.when(member[c], F.lit(c)) for c in cohorts]))
+    return tags([(member[c], F.lit(c)) for c in cohorts])
 
 
 def with_cohorts(df: DataFrame, cohorts=COHORTS, soc_targets=SOC_TARGETS, keywords=JOB_TITLE_KEYWORDS) -> DataFrame:
