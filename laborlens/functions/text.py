@@ -139,6 +139,15 @@ def integer_value(c: Column | str) -> Column:
     return F.when(s.rlike(INTEGER_TEXT), s.try_cast("bigint"))
 
 
+def integer_value_strict(c: Column | str, name: str = "value") -> Column:
+    """The integer that integer text stands for; anything else (NULL included) fails the job."""
+    s = ustrip(c)
+    message = F.concat(F.lit(f"{name} is not integer text: "), F.coalesce(col(c), F.lit("NULL")))
+    return F.when(F.coalesce(s.rlike(INTEGER_TEXT), F.lit(False)), s.cast("bigint")).otherwise(
+        F.raise_error(message).cast("bigint")
+    )
+
+
 def decimal_value(c: Column | str) -> Column:
     """A stripped decimal number (sign, digits, point, exponent) as a double, else NULL."""
     s = ustrip(c)

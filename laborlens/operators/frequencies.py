@@ -31,18 +31,20 @@ def _grouped(df: DataFrame, by) -> tuple[DataFrame, list[str], list[str]]:
     return df.withColumn("_group", F.lit(0)), ["_group"], []
 
 
-def value_shares(df: DataFrame, value, by=None, digits: int = 2) -> DataFrame:
+def value_shares(df: DataFrame, value, by=None, digits: int = 2, weight: str | None = None) -> DataFrame:
     """Rows per distinct non-null value and its share of the non-null rows.
 
     ``value`` is a column name or expression; values are compared as given
-    (no stripping).  The share is rounded halves-to-even.
+    (no stripping).  ``weight`` names a column of ready-made counts to sum
+    instead of counting rows.  The share is rounded halves-to-even.
     """
     v = F.col(value) if isinstance(value, str) else value
-    df, keys, out_keys = _grouped(df.select(*_keys(by), v.alias("value")), by)
+    w = F.col(weight) if weight else F.lit(1)
+    df, keys, out_keys = _grouped(df.select(*_keys(by), v.alias("value"), w.alias("_w")), by)
     counts = (
         df.where(F.col("value").isNotNull())
         .groupBy(*keys, "value")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_w").cast("bigint").alias("count"))
     )
     totals = counts.groupBy(*keys).agg(F.sum("count").alias("_total"))
     return join_group_table(counts, totals, keys).select(

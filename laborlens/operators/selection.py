@@ -9,6 +9,7 @@ from laborlens.functions.text import (
     contains_any,
     folded_in,
     integer_value,
+    integer_value_strict,
     starts_with_any,
     tags,
     upper_state,
@@ -55,17 +56,24 @@ def filter_positions(df: DataFrame, soc_targets=SOC_TARGETS, keywords=JOB_TITLE_
     return df.where(is_data_position(soc_targets, keywords))
 
 
-def filter_transfers(df: DataFrame) -> DataFrame:
+def filter_transfers(df: DataFrame, strict: bool = False) -> DataFrame:
     """Filings that change employer, with CHANGE_EMPLOYER as an integer.
 
-    Rows whose flag is missing or not integer text are left out rather than
-    failing the job; ``validate_integer_fields`` reports them.
+    By default rows whose flag is missing or not integer text are left out
+    rather than failing the job (``validate_integer_fields`` reports them);
+    ``strict`` fails the job on the first such value instead.
     """
-    out = df.withColumn("_change", integer_value("CHANGE_EMPLOYER")).where(F.col("_change") > 0)
+    value = integer_value_strict("CHANGE_EMPLOYER", "CHANGE_EMPLOYER") if strict else integer_value("CHANGE_EMPLOYER")
+    out = df.withColumn("_change", value).where(F.col("_change") > 0)
     cols = [F.col("_change").alias("CHANGE_EMPLOYER") if c == "CHANGE_EMPLOYER" else F.col(c) for c in df.columns]
     return out.select(*cols)
 
 
+def preview_rows(df: DataFrame, keys, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in the order of ``keys`` (a preview needs explicit sort keys)."""
+    return df.orderBy(*keys).limit(n)
+
+
 def filter_states(df: DataFrame, states=TARGET_STATES) -> DataFrame:
     """Filings whose worksite or employer state is a target state."""
     return df.where(in_states(states))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from laborlens.functions.dates import as_timestamp
@@ -21,6 +22,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_parquet_nanos(spark: SparkSession, path: str, columns) -> DataFrame:
+    """Read Parquet whose ``columns`` hold nanosecond timestamps (as pandas writes them).
+
+    Spark reads such columns only as raw 64-bit nanosecond counts; they are
+    turned into ``timestamp_ntz`` at microsecond precision by adding the
+    elapsed time to the epoch, which does not depend on the session time zone.
+    """
+    spark.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    df = spark.read.parquet(path)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    day = 86_400_000_000
+
+    def to_ntz(c: str):
+        micros = F.floor(F.col(c) / F.lit(1000)).cast("long")
+        days = F.floor(micros / F.lit(day)).cast("int")
+        rest = (micros - days.cast("long") * F.lit(day)).cast("decimal(18,6)") / F.lit(1_000_000)
+        return epoch + F.make_dt_interval(days, F.lit(0), F.lit(0), rest)
+
+    return df.withColumns({c: to_ntz(c) for c in columns if c in df.columns})
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """Read a Parquet table as a stream of arriving files.
 

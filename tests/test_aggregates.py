@@ -126,3 +126,16 @@ def test_case_totals_ignore_bad_positions(spark):
     rows = [("a", "1"), ("a", " 2"), ("b", "N/A"), ("c", None), (None, "3")]
     df = spark.createDataFrame(rows, "CASE_NUMBER string, TOTAL_WORKER_POSITIONS string")
     assert tuple(frequencies.case_totals(df).first()) == (3, 6)
+
+
+def test_value_shares_from_ready_made_counts(spark):
+    df = spark.createDataFrame([("Y", 2), ("N", 1), (None, 5)], "v string, n long")
+    out = sorted(tuple(r) for r in frequencies.value_shares(df, "v", weight="n").collect())
+    assert out == [("N", 1, 33.33), ("Y", 2, 66.67)]
+
+
+def test_preview_rows_use_sort_keys(spark):
+    from laborlens.operators.selection import preview_rows
+
+    df = spark.createDataFrame([(3,), (1,), (2,)], "k int")
+    assert [r[0] for r in preview_rows(df, ["k"], 2).collect()] == [1, 2]

@@ -198,3 +198,32 @@ def test_casefold_matches_python_for_latin_targets(spark):
     got = [r[0] for r in df.select(folded_in("t", ["Data Scientists", "Business Intelligence Analysts"])).collect()]
     targets = {"data scientists", "business intelligence analysts"}
     assert got == [t is not None and t.strip().casefold() in targets for t in titles]
+
+
+def test_strict_integer_cast_fails_on_bad_text(spark):
+    from pyspark.errors import PySparkException
+
+    from laborlens.functions.text import integer_value_strict
+    from laborlens.operators.selection import filter_transfers
+
+    good = spark.createDataFrame([(" 2 ",), ("0",)], "CHANGE_EMPLOYER string")
+    assert [r[0] for r in filter_transfers(good, strict=True).collect()] == [2]
+    bad = spark.createDataFrame([("1",), ("1.0",)], "CHANGE_EMPLOYER string")
+    assert filter_transfers(bad).count() == 1
+    with pytest.raises(PySparkException):
+        bad.select(integer_value_strict("CHANGE_EMPLOYER")).collect()
+
+
+def test_nanosecond_parquet_reads_as_timestamp_ntz(spark, scratch):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    from laborlens.sources.tables import read_parquet_nanos
+
+    values = [dt.datetime(2025, 7, 14, 13, 5, 9, 123456), dt.datetime(1969, 12, 31, 23, 59, 59), None]
+    table = pa.table({"RECEIVED_DATE": pa.array(values, type=pa.timestamp("ns")), "k": [1, 2, 3]})
+    path = f"{scratch}/nanos.parquet"
+    pq.write_table(table, path)
+    df = read_parquet_nanos(spark, path, ["RECEIVED_DATE"])
+    assert dict(df.dtypes)["RECEIVED_DATE"] == "timestamp_ntz"
+    assert [r[0] for r in df.orderBy("k").collect()] == values
