@@ -68,6 +68,70 @@ def median_extremes(medians: DataFrame, label: str = "SOC_TITLE", k: int = 10) -
     return sides[0].unionByName(sides[1])
 
 
+def rank_quantiles(counts: DataFrame, value_col: str, fractions, buckets: int = 4096) -> DataFrame:
+    """Exact, linearly interpolated quantiles of a whole table from its value counts.
+
+    ``counts`` holds distinct non-NULL values with their frequency ``_freq``
+    (see :func:`value_counts`).  Instead of merging every distinct value into
+    one task, values are put in equal-width buckets, bucket sizes are summed
+    into rank ranges (a table of at most ``buckets`` + 1 rows), and exact ranks
+    are worked out only inside the few buckets that hold a wanted rank.  The
+    interpolation is Spark's ``percentile``:
+    ``(hi - pos) * v[lo] + (pos - lo) * v[hi]`` with ``pos = (n - 1) * q``.
+
+    Returns (``_i``, ``value``) for fraction index ``_i``; no rows when there are no values.
+    """
+    v = F.col(value_col)
+    one = F.lit(0)
+    stats = counts.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_freq").alias("_n")).where(
+        F.col("_n").isNotNull()
+    )
+    bucket = F.when(F.col("_hi") > F.col("_lo"), F.width_bucket(v, F.col("_lo"), F.col("_hi"), F.lit(buckets))).otherwise(1)
+    bucketed = counts.withColumn("_k", one).join(F.broadcast(stats.withColumn("_k", one)), "_k").withColumn("_b", bucket)
+    sizes = bucketed.groupBy("_b").agg(F.sum("_freq").alias("_size"))
+    ranges = sizes.withColumn("_end", F.sum("_size").over(Window.orderBy("_b"))).withColumn(
+        "_start", F.col("_end") - F.col("_size")
+    )
+    wanted = stats.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_i"), F.lit(q).alias("_q"), ((F.col("_n") - 1) * F.lit(q)).alias("_pos"))
+                    for i, q in enumerate(fractions)
+                ]
+            )
+        )
+    ).withColumns({"_r_lo": F.floor("_pos"), "_r_hi": F.ceil("_pos")})
+    ranks = wanted.select("_i", F.explode(F.array_distinct(F.array("_r_lo", "_r_hi"))).alias("_r"))
+    located = ranks.join(F.broadcast(ranges), (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
+    inside = bucketed.join(F.broadcast(located.select("_b").distinct()), "_b").withColumn(
+        "_upto", F.sum("_freq").over(Window.partitionBy("_b").orderBy(v))
+    )
+    at_rank = (
+        inside.join(F.broadcast(located.select("_b", "_start", "_r")), "_b")
+        .where((F.col("_start") + F.col("_upto") - F.col("_freq") <= F.col("_r")) & (F.col("_r") < F.col("_start") + F.col("_upto")))
+        .select("_r", v.alias("_v"))
+    )
+    lo = at_rank.select(F.col("_r").alias("_r_lo"), F.col("_v").alias("_v_lo"))
+    hi = at_rank.select(F.col("_r").alias("_r_hi"), F.col("_v").alias("_v_hi"))
+    joined = wanted.join(F.broadcast(lo), "_r_lo").join(F.broadcast(hi), "_r_hi")
+    value = F.when(F.col("_r_lo") == F.col("_r_hi"), F.col("_v_lo")).otherwise(
+        (F.col("_r_hi") - F.col("_pos")) * F.col("_v_lo") + (F.col("_pos") - F.col("_r_lo")) * F.col("_v_hi")
+    )
+    return joined.select("_i", value.alias("value"))
+
+
+def rank_quantile_table(df: DataFrame, value_col: str, step: float = 0.10, formatted: bool = False) -> DataFrame:
+    """:func:`quantile_table` for a whole table, computed with :func:`rank_quantiles`."""
+    grid = quantile_grid(step)
+    qs = rank_quantiles(value_counts(df, value_col, []), value_col, [q for _, q in grid])
+    labels = F.array(*[F.lit(p) for p, _ in grid])
+    out = qs.select(F.element_at(labels, F.col("_i") + 1).cast("int").alias("percentile"), "value")
+    if formatted:
+        out = out.withColumn("value_fmt", thousands("value"))
+    return out
+
+
 def quantile_table(df: DataFrame, value_col: str, step: float = 0.10, by=None, formatted: bool = False) -> DataFrame:
     """Interpolated quantiles at 0, step, 2*step, ... 1 of the non-NULL values.
 

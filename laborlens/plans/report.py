@@ -147,7 +147,14 @@ def occupation_state_medians(spark: SparkSession, clean: DataFrame) -> DataFrame
 
 def wage_deciles(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Deciles of annual wage over the cleaned filings, with a formatted value."""
-    return distributions.quantile_table(clean, WAGE, SETTINGS.quantile_step, formatted=True)
+    return wage_deciles_with(clean, SETTINGS)
+
+
+def wage_deciles_with(clean: DataFrame, settings: Settings) -> DataFrame:
+    """Deciles of annual wage; ``settings.ranked_quantiles`` bounds per-task memory by ranking in buckets."""
+    if settings.ranked_quantiles:
+        return distributions.rank_quantile_table(clean, WAGE, settings.quantile_step, formatted=True)
+    return distributions.quantile_table(clean, WAGE, settings.quantile_step, formatted=True)
 
 
 def wage_deciles_by_cohort(spark: SparkSession, clean: DataFrame) -> DataFrame:

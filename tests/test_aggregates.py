@@ -139,3 +139,37 @@ def test_preview_rows_use_sort_keys(spark):
 
     df = spark.createDataFrame([(3,), (1,), (2,)], "k int")
     assert [r[0] for r in preview_rows(df, ["k"], 2).collect()] == [1, 2]
+
+
+def test_rank_quantiles_equal_percentile(spark):
+    import random
+
+    rng = random.Random(7)
+    cases = {
+        "spread": [rng.uniform(0, 1e6) for _ in range(2000)],
+        "hot value": [50000.0] * 700 + [rng.choice([1.0, 2.5, 1e6, 123456.75]) for _ in range(300)],
+        "one value": [42.0] * 5,
+        "two values": [1.0, 3.0],
+        "single": [7.5],
+    }
+    fractions = [i / 10 for i in range(11)] + [0.25, 0.75, 0.33]
+    for name, values in cases.items():
+        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "w double")
+        got = {r["_i"]: r["value"] for r in distributions.rank_quantiles(distributions.value_counts(df, "w", []), "w", fractions, buckets=16).collect()}
+        want = df.agg(F.percentile("w", fractions)).first()[0]
+        assert [got[i] for i in range(len(fractions))] == want, name
+
+
+def test_rank_quantile_table_empty(spark):
+    df = spark.createDataFrame([(None,)], "w double")
+    assert distributions.rank_quantile_table(df, "w").count() == 0
+
+
+def test_ranked_wage_deciles_equal_default(spark, medium_dir):
+    from laborlens.plans import jobs, report
+    from laborlens.settings import Settings
+
+    clean = jobs.cleaned(spark, medium_dir)
+    ranked = sorted(tuple(r) for r in report.wage_deciles_with(clean, Settings(ranked_quantiles=True)).collect())
+    default = sorted(tuple(r) for r in report.wage_deciles_with(clean, Settings()).collect())
+    assert ranked == default and len(ranked) == 11
