@@ -180,6 +180,11 @@ def worksite_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.worksite_states(filings(spark, data_dir))
 
 
+def employer_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employer names of both releases that differ only in case, spacing or punctuation."""
+    return contacts.employer_name_variants(releases(spark, data_dir))
+
+
 def employer_contact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employer name variants linked through shared contact emails."""
     run_dir(spark, "employer_contact_groups")
@@ -234,6 +239,11 @@ def petition_flag_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.petition_flag_shares(spark, cleaned(spark, data_dir))
 
 
+def support_shares_when_dependent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SUPPORT_H1B answers among rows whose employer answers exactly 'Yes' to H_1B_DEPENDENT."""
+    return report.support_shares_when_dependent(spark, cleaned(spark, data_dir))
+
+
 def flagged_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct employer names answering exactly 'Yes' to each attestation."""
     return report.flagged_employers(spark, cleaned(spark, data_dir))

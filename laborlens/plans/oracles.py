@@ -281,6 +281,9 @@ PETITION_FLAG_SHARES_SQL = f"WITH {COHORTS_CTE} " + " UNION ALL ".join(
     "FROM (VALUES ('all'), ('data_positions')) d(cohort) LEFT JOIN cohorts x ON x.cohort = d.cohort GROUP BY d.cohort"
     for c in PETITION_FLAGS
 )
+SUPPORT_SHARES_WHEN_DEPENDENT_SQL = (
+    f"WITH {CLEAN_CTE}, d AS (SELECT SUPPORT_H1B FROM clean WHERE H_1B_DEPENDENT = 'Yes') " + _shares("d", "SUPPORT_H1B")
+)
 FLAGGED_EMPLOYERS_SQL = (
     f"WITH {CLEAN_CTE} SELECT DISTINCT 'H_1B_DEPENDENT' AS flag_column, EMPLOYER_NAME FROM clean WHERE H_1B_DEPENDENT = 'Yes' "
     "UNION SELECT DISTINCT 'SUPPORT_H1B', EMPLOYER_NAME FROM clean WHERE SUPPORT_H1B = 'Yes'"
@@ -447,6 +450,7 @@ def oracle_queries() -> dict[str, str]:
         "worker_positions_shares": WORKER_POSITIONS_SHARES_SQL,
         "dependency_shares": DEPENDENCY_SHARES_SQL,
         "petition_flag_shares": PETITION_FLAG_SHARES_SQL,
+        "support_shares_when_dependent": SUPPORT_SHARES_WHEN_DEPENDENT_SQL,
         "flagged_employers": FLAGGED_EMPLOYERS_SQL,
         "flagged_employer_counts": FLAGGED_EMPLOYER_COUNTS_SQL,
         "top_occupations": TOP_OCCUPATIONS_SQL,

@@ -82,6 +82,12 @@ def petition_flag_shares(spark: SparkSession, clean: DataFrame) -> DataFrame:
     return frequencies.nonzero_shares(df, PETITION_FLAGS, member)
 
 
+def support_shares_when_dependent(spark: SparkSession, clean: DataFrame) -> DataFrame:
+    """SUPPORT_H1B answers among rows whose employer answers exactly 'Yes' to H_1B_DEPENDENT."""
+    dependent = clean.where(F.col("H_1B_DEPENDENT") == F.lit("Yes"))
+    return frequencies.value_shares(dependent, "SUPPORT_H1B")
+
+
 def flagged_employers(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Distinct employer names answering exactly 'Yes' to each attestation."""
     return frequencies.flagged_employers(clean, ATTESTATION_FLAGS)
@@ -242,6 +248,7 @@ TABLES = (
     "occupation_medians",
     "occupation_median_extremes",
     "dependency_shares",
+    "support_shares_when_dependent",
     "flagged_employers",
     "flagged_employer_counts",
     "role_box_stats",

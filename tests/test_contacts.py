@@ -99,3 +99,38 @@ def test_employer_groups_on_releases_match_brute_force(spark, small_dir):
             by_email.setdefault(e, set()).add(k)
     pairs = [(min(g), k) for g in by_email.values() for k in g]
     assert got == _union_find(pairs, keys)
+
+
+def test_employer_name_variants(spark):
+    # Made-up employer names with case, spacing and punctuation variants.
+    names = ["Acme, Inc.", "ACME INC", " Acme Inc ", "Acme Inc", "Beta LLC", None, "  ", "Gamma", "gamma"]
+    df = spark.createDataFrame([(n,) for n in names], "EMPLOYER_NAME string")
+    out = {r["name_key"]: (r["variants"], r["rows"], r["spellings"]) for r in contacts.employer_name_variants(df).collect()}
+    assert out == {
+        "acme inc": (3, 4, "ACME INC | Acme Inc | Acme, Inc."),
+        "gamma": (2, 2, "Gamma | gamma"),
+    }
+
+
+def test_employer_name_variants_match_brute_force(spark, small_dir):
+    import regex
+
+    from laborlens.plans import jobs
+
+    names = [r[0] for r in jobs.releases(spark, small_dir).select("EMPLOYER_NAME").collect()]
+    groups = {}
+    for name in names:
+        if name is None or not name.strip():
+            continue
+        spelling = name.strip()
+        key = regex.sub(r"[^\p{L}\p{N}]+", " ", spelling.casefold()).strip()
+        if key:
+            entry = groups.setdefault(key, {})
+            entry[spelling] = entry.get(spelling, 0) + 1
+    expected = {
+        k: (len(v), sum(v.values()), " | ".join(sorted(v)))
+        for k, v in groups.items()
+        if len(v) >= 2
+    }
+    got = {r[0]: (r[1], r[2], r[3]) for r in jobs.employer_name_variants(spark, small_dir).collect()}
+    assert got == expected
