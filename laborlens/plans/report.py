@@ -270,7 +270,7 @@ def write_report(spark: SparkSession, clean: DataFrame, out_dir: str, tables=TAB
 
     def build(name: str):
         path = f"{out_dir.rstrip('/')}/{name}"
-        globals()[name](spark, clean).write.mode("overwrite").parquet(path)
+        globals()[name](spark, clean).write.mode("error").parquet(path)
         return name, spark.read.parquet(path).count(), path
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:

@@ -18,7 +18,7 @@ def stream_monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct cases per decision month as filing rows arrive."""
     base = run_dir(spark, "stream_monthly_cases")
     jobs.stream_monthly_cases(stream_table(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/result")
+    return jobs.read_latest(spark, f"{base}/result")
 
 
 def stream_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def stream_top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-40 employer ranking kept current as filing rows arrive."""
     base = run_dir(spark, "stream_top_employers")
     jobs.stream_top_employers(stream_table(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/result")
+    return jobs.read_latest(spark, f"{base}/result")
 
 
 def stream_convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,8 +82,8 @@ def coerce_dates(df: DataFrame, columns=DATE_COLUMNS) -> DataFrame:
     return df.withColumns({c: as_timestamp(c, types[c]) for c in present})
 
 
-def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "overwrite") -> None:
-    """Write a Snappy Parquet table."""
+def write_parquet(df: DataFrame, path: str, partition_by=None, mode: str = "error") -> None:
+    """Write a Snappy Parquet table; by default the path must not exist yet."""
     writer = df.write.mode(mode).option("compression", "snappy")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -26,13 +26,33 @@ def _run(query) -> None:
         query.stop()
 
 
-def _overwrite_to(path: str):
+EPOCH = "epoch"
+
+
+def _epoch_path(path: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/{EPOCH}={batch_id}"
+
+
+def _write_epoch(path: str):
+    """Write each micro-batch's complete result to its own epoch folder.
+
+    A batch replayed after a restart rewrites only the folder of that same
+    batch, which this stream wrote itself.
+    """
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(_epoch_path(path, batch_id))
 
     return write
 
 
+def read_latest(spark: SparkSession, path: str) -> DataFrame:
+    """The complete result of the latest epoch written by a complete-mode stream."""
+    epochs = spark.read.parquet(path)
+    latest = epochs.agg(F.max(EPOCH)).first()[0]
+    return epochs.where(F.col(EPOCH) == F.lit(latest)).drop(EPOCH)
+
+
 def monthly_case_counts(rows: DataFrame) -> DataFrame:
     """Running distinct cases per decision month of a stream of filing rows.
 
@@ -47,12 +67,12 @@ def monthly_case_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_monthly_cases(rows: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True) -> None:
-    """Maintain the monthly case counts as a Parquet table at ``out_path``."""
+def stream_monthly_cases(rows: DataFrame, out_path: str, checkpoint: str) -> None:
+    """Maintain the monthly case counts under ``out_path`` (see :func:`read_latest`)."""
     query = (
         monthly_case_counts(rows)
         .writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_to(out_path))
+        .foreachBatch(_write_epoch(out_path))
         .option("checkpointLocation", checkpoint)
         .start()
     )
@@ -78,7 +98,7 @@ def stream_contact_list(rows: DataFrame, out_path: str, checkpoint: str, setting
 
 
 def stream_top_employers(rows: DataFrame, out_path: str, checkpoint: str, n: int = 40) -> None:
-    """Keep the top-``n`` employer ranking (plus Other) current at ``out_path``.
+    """Keep the top-``n`` employer ranking (plus Other) current under ``out_path`` (see :func:`read_latest`).
 
     The stream keeps a running count per employer; every micro-batch re-ranks
     the complete counts, which are one row per employer, not per filing.
@@ -92,7 +112,7 @@ def stream_top_employers(rows: DataFrame, out_path: str, checkpoint: str, n: int
 
     def rank(batch: DataFrame, batch_id: int) -> None:
         ranking = top_n_other(batch.withColumn("cohort", F.lit("all")), "EMPLOYER_NAME", n, by=["cohort"], weight="_rows")
-        ranking.write.mode("overwrite").parquet(out_path)
+        ranking.write.mode("overwrite").parquet(_epoch_path(out_path, batch_id))
 
     query = (
         counts.writeStream.outputMode("complete")

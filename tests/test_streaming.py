@@ -17,9 +17,9 @@ from oracle import rows_of
 def test_monthly_cases_restart_does_not_double_count(spark, small_dir, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     streaming.stream_monthly_cases(stream_table(spark, small_dir, "filings"), out, ck)
-    first = rows_of(spark.read.parquet(out).collect())
+    first = rows_of(streaming.read_latest(spark, out).collect())
     streaming.stream_monthly_cases(stream_table(spark, small_dir, "filings"), out, ck)
-    assert rows_of(spark.read.parquet(out).collect()) == first
+    assert rows_of(streaming.read_latest(spark, out).collect()) == first
     batch = (
         jobs.filings(spark, small_dir)
         .where(F.col("DECISION_DATE").isNotNull())
@@ -40,7 +40,7 @@ def test_top_employers_stream_equals_batch(spark, small_dir, scratch):
     out, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
     streaming.stream_top_employers(stream_table(spark, small_dir, "filings"), out, ck)
     batch = frequencies.top_n_other(jobs.filings(spark, small_dir).withColumn("cohort", F.lit("all")), "EMPLOYER_NAME", 40, by=["cohort"])
-    assert rows_of(spark.read.parquet(out).collect()) == rows_of(batch.collect())
+    assert rows_of(streaming.read_latest(spark, out).collect()) == rows_of(batch.collect())
 
 
 def test_workbook_stream_equals_batch_and_restarts(spark, medium_dir, scratch):
