@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +51,18 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     path = table_path(data_dir, name)
     schema: StructType = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+    if _is_directory(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    parent, _, leaf = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", leaf).parquet(parent)
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any Hadoop-supported storage is a folder."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def standard_name(name: str) -> str:
