@@ -101,3 +101,10 @@ def test_standardize_rejects_colliding_names(spark):
     df = spark.createDataFrame([("a", "b")], "`Case_Number` string, `CASE_NUMBER ` string")
     with pytest.raises(ValueError):
         cleaning.union_periods(df)
+
+
+def test_command_line_lists_every_named_job():
+    from laborlens.__main__ import available_jobs
+
+    names = available_jobs()
+    assert {"top_employers", "convert_workbooks", "stream_monthly_cases", "cohort_report"} <= set(names)
