@@ -35,19 +35,23 @@ def build_session(master: str = "local[*]", app_name: str = "laborlens", **conf:
     return spark
 
 
+FALLBACK_KEY = "laborlens.shared.dir"
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``).
 
-    When it is unset, a local session gets a fresh local folder; any other
-    session must be configured with one.
+    When it is unset, a local session gets a fresh local folder, kept in the
+    session setting ``laborlens.shared.dir`` and used as the checkpoint
+    folder; any other session must be configured with one.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(FALLBACK_KEY, None)
     if not base:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
         base = tempfile.mkdtemp(prefix="laborlens-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.conf.set(FALLBACK_KEY, base)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from laborlens.session import build_session
+from laborlens.session import build_session, shared_dir
 
 
 def _data_root() -> str:
@@ -35,8 +35,7 @@ def medium_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", spark__sql__shuffle__partitions="4")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="laborlens-tests-"))
+    shared_dir(session)
     yield session
     session.stop()
 
