@@ -50,3 +50,45 @@ def test_workbook_stream_equals_batch_and_restarts(spark, medium_dir, scratch):
     streaming.stream_convert_workbooks(stream_table(spark, medium_dir, "workbook_files"), out, ck)
     streamed = rows_of(streaming.converted_rows(spark, out).collect())
     assert streamed == rows_of(ingest.convert_workbooks(spark, medium_dir).collect())
+
+
+def _split_table(spark, data_dir, name, scratch, parts):
+    """Copy a table into a folder of ``parts`` files so a stream sees several micro-batches."""
+    target = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")).repartition(parts).write.parquet(
+        os.path.join(target, f"{name}.parquet")
+    )
+    return target
+
+
+def test_streams_over_several_batches_equal_batch_results(spark, small_dir, scratch):
+    tables = _split_table(spark, small_dir, "filings", scratch, 4)
+    monthly_out, monthly_ck = os.path.join(scratch, "m"), os.path.join(scratch, "mck")
+    streaming.stream_monthly_cases(stream_table(spark, tables, "filings"), monthly_out, monthly_ck)
+    epochs = spark.read.parquet(monthly_out).select("epoch").distinct().count()
+    assert epochs >= 2
+    batch = (
+        jobs.filings(spark, small_dir)
+        .where(F.col("DECISION_DATE").isNotNull())
+        .groupBy(F.date_format("DECISION_DATE", "yyyy-MM").alias("m"))
+        .agg(F.count_distinct("CASE_NUMBER"))
+    )
+    assert rows_of(streaming.read_latest(spark, monthly_out).collect()) == rows_of(batch.collect())
+
+    contact_out, contact_ck = os.path.join(scratch, "c"), os.path.join(scratch, "cck")
+    streaming.stream_contact_list(stream_table(spark, tables, "filings"), contact_out, contact_ck)
+    assert rows_of(spark.read.parquet(contact_out).collect()) == rows_of(jobs.contact_list_transfers(spark, small_dir).collect())
+
+    top_out, top_ck = os.path.join(scratch, "t"), os.path.join(scratch, "tck")
+    streaming.stream_top_employers(stream_table(spark, tables, "filings"), top_out, top_ck)
+    expected = frequencies.top_n_other(jobs.filings(spark, small_dir).withColumn("cohort", F.lit("all")), "EMPLOYER_NAME", 40, by=["cohort"])
+    assert rows_of(streaming.read_latest(spark, top_out).collect()) == rows_of(expected.collect())
+
+
+def test_workbook_stream_over_several_batches(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.1")
+    tables = _split_table(spark, source, "workbook_files", scratch, 3)
+    out, ck = os.path.join(scratch, "w"), os.path.join(scratch, "wck")
+    streaming.stream_convert_workbooks(stream_table(spark, tables, "workbook_files"), out, ck)
+    assert spark.read.parquet(os.path.join(out, "rows")).select("batch").distinct().count() >= 2
+    assert rows_of(streaming.converted_rows(spark, out).collect()) == rows_of(ingest.convert_workbooks(spark, source).collect())
