@@ -329,6 +329,11 @@ def role_deciles(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.role_deciles(spark, cleaned(spark, data_dir))
 
 
+def employer_wage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median annual wage per decision month for the 40 largest employers."""
+    return report.employer_wage_trend(spark, cleaned(spark, data_dir))
+
+
 def employer_wage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per employer: rows, distinct cases, positions, median wage and data-position rows."""
     return report.employer_wage_profile(spark, cleaned(spark, data_dir))

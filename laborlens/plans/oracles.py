@@ -392,6 +392,17 @@ EMPLOYER_WAGE_PROFILE_SQL = (
     f"CAST(count_if({POSITION}) AS BIGINT) AS data_position_rows FROM clean "
     f"WHERE {nonblank('EMPLOYER_NAME')} IS NOT NULL GROUP BY 1"
 )
+EMPLOYER_WAGE_TREND_SQL = (
+    f"WITH {CLEAN_CTE}, ranked AS (SELECT {nonblank('EMPLOYER_NAME')} AS name, "
+    "CAST(row_number() OVER (ORDER BY count(*) DESC, " + nonblank("EMPLOYER_NAME") + ") AS INTEGER) AS rank "
+    f"FROM clean WHERE {nonblank('EMPLOYER_NAME')} IS NOT NULL GROUP BY 1), "
+    "f AS (SELECT bool_or(DECISION_DATE IS NOT NULL) AS has_date FROM clean), "
+    "m AS (SELECT " + nonblank("EMPLOYER_NAME") + " AS name, "
+    "strftime(CASE WHEN has_date THEN DECISION_DATE ELSE RECEIVED_DATE END, '%Y-%m') AS month, OFFERED_WAGE_ANNUAL_USD AS w "
+    "FROM clean, f WHERE (CASE WHEN has_date THEN DECISION_DATE ELSE RECEIVED_DATE END) IS NOT NULL) "
+    "SELECT rank, name AS EMPLOYER_NAME, month AS DECISION_MONTH, CAST(count(*) AS BIGINT) AS rows, "
+    "quantile_cont(w, 0.5) AS median_annual FROM m JOIN ranked USING (name) WHERE rank <= 40 GROUP BY rank, name, month"
+)
 REPEATED_CASES_SQL = (
     f"WITH {RELEASES_CTE.replace('SELECT * FROM filings', 'SELECT *, 0 AS _src FROM filings').replace('FROM later_filings', ', 1 AS _src FROM later_filings').replace('SELECT * REPLACE', 'SELECT * REPLACE')}, "
     "d AS (SELECT CASE_NUMBER, count(*) AS k FROM (SELECT DISTINCT * EXCLUDE (_src) FROM releases) GROUP BY CASE_NUMBER) "
@@ -469,6 +480,7 @@ def oracle_queries() -> dict[str, str]:
         "role_box_stats": ROLE_BOX_STATS_SQL,
         "role_deciles": ROLE_DECILES_SQL,
         "employer_wage_profile": EMPLOYER_WAGE_PROFILE_SQL,
+        "employer_wage_trend": EMPLOYER_WAGE_TREND_SQL,
         "repeated_cases": REPEATED_CASES_SQL,
         "merge_release_into_cases": MERGE_RELEASE_INTO_CASES_SQL,
         "stream_monthly_cases": STREAM_MONTHLY_CASES_SQL,

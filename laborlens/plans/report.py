@@ -206,6 +206,27 @@ def role_deciles(spark: SparkSession, clean: DataFrame) -> DataFrame:
     )
 
 
+def employer_wage_trend(spark: SparkSession, clean: DataFrame, n: int = SETTINGS.top_n_labels) -> DataFrame:
+    """Median annual wage per decision month for the ``n`` largest employers.
+
+    Employers are ranked as in the employer ranking (stripped names, ties by
+    name); the month follows the monthly case counts (decision date, or the
+    received date when no row has one).  The ranking is at most ``n`` rows, so
+    it is broadcast to the rows.
+    """
+    ranking = frequencies.top_n_other(clean, "EMPLOYER_NAME", n).where(~F.col("is_other"))
+    largest = F.broadcast(ranking.select(F.col("value").alias("EMPLOYER_NAME"), "rank"))
+    rows = frequencies.month_rows(clean).select(
+        nonblank("EMPLOYER_NAME").alias("EMPLOYER_NAME"), "DECISION_MONTH", WAGE
+    )
+    return (
+        rows.join(largest, "EMPLOYER_NAME")
+        .groupBy("EMPLOYER_NAME", "rank", "DECISION_MONTH")
+        .agg(F.count(F.lit(1)).alias("rows"), F.median(WAGE).alias("median_annual"))
+        .select("rank", "EMPLOYER_NAME", "DECISION_MONTH", "rows", "median_annual")
+    )
+
+
 def employer_wage_profile(spark: SparkSession, clean: DataFrame) -> DataFrame:
     """Per employer: rows, distinct cases, positions, median wage and data-position rows."""
     df = clean.select(
@@ -256,6 +277,7 @@ TABLES = (
     "monthly_cases_by_worksite_state",
     "occupation_state_medians",
     "employer_wage_profile",
+    "employer_wage_trend",
 )
 
 
