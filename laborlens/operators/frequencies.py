@@ -151,7 +151,9 @@ def monthly_cases(df: DataFrame, by=None, date_col: str = "DECISION_DATE", fallb
         month_key(fallback_col).alias("_fm"),
         "CASE_NUMBER",
     ).distinct()
-    flags = pairs.groupBy(*keys).agg(F.max(F.col("_dm").isNotNull()).alias("_has_date"))
+    # Counting dated pairs (rather than a max, which ignores duplicates) keeps
+    # this aggregate reading the distinct pairs, so both uses share one shuffle.
+    flags = pairs.groupBy(*keys).agg((F.count_if(F.col("_dm").isNotNull()) > 0).alias("_has_date"))
     chosen = F.when(F.col("_has_date"), F.col("_dm")).otherwise(F.col("_fm"))
     return (
         join_group_table(pairs, flags, keys)
@@ -163,12 +165,25 @@ def monthly_cases(df: DataFrame, by=None, date_col: str = "DECISION_DATE", fallb
     )
 
 
-def monthly_cases_by_state(df: DataFrame) -> DataFrame:
-    """Distinct cases per decision month and cleaned worksite state."""
-    months = month_rows(df)
+def monthly_cases_by_state(df: DataFrame, date_col: str = "DECISION_DATE", fallback_col: str = "RECEIVED_DATE") -> DataFrame:
+    """Distinct cases per decision month and cleaned worksite state.
+
+    The month rule is decided over the whole table (all states, blank ones
+    too); like :func:`monthly_cases` it reads one shuffle of distinct
+    (months, state, case) rows for both the rule and the counts.
+    """
+    pairs = df.select(
+        month_key(date_col).alias("_dm"),
+        month_key(fallback_col).alias("_fm"),
+        upper_state("WORKSITE_STATE").alias("WORKSITE_STATE"),
+        "CASE_NUMBER",
+    ).distinct().withColumn("_group", F.lit(0))
+    flags = pairs.groupBy("_group").agg((F.count_if(F.col("_dm").isNotNull()) > 0).alias("_has_date"))
+    chosen = F.when(F.col("_has_date"), F.col("_dm")).otherwise(F.col("_fm"))
     return (
-        months.select("DECISION_MONTH", upper_state("WORKSITE_STATE").alias("WORKSITE_STATE"), "CASE_NUMBER")
-        .where(F.col("WORKSITE_STATE").isNotNull())
+        join_group_table(pairs, flags, ["_group"])
+        .select(chosen.alias("DECISION_MONTH"), "WORKSITE_STATE", "CASE_NUMBER")
+        .where(F.col("DECISION_MONTH").isNotNull() & F.col("WORKSITE_STATE").isNotNull())
         .groupBy("DECISION_MONTH", "WORKSITE_STATE")
         .agg(F.count_distinct("CASE_NUMBER").alias("CASE_COUNT"))
     )
