@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from laborlens.functions.text import nonblank
 from laborlens.operators.distributions import quantile_grid
 from laborlens.operators.frequencies import month_rows
+from laborlens.operators.joins import attach_row
 
 
 def approx_quantiles(df: DataFrame, value_col: str, step: float = 0.10, accuracy: int = 10000) -> DataFrame:
@@ -47,14 +48,13 @@ def heavy_employers(df: DataFrame, share: float = 0.01) -> DataFrame:
     """Employers holding at least ``share`` of the non-blank rows, with their row counts.
 
     Counts are combined per task before the shuffle, so only one row per
-    employer and task moves; the threshold is a one-row total joined back.
+    employer and task moves; the total is attached as a scalar subquery.
     """
     named = df.select(nonblank("EMPLOYER_NAME").alias("EMPLOYER_NAME")).where(F.col("EMPLOYER_NAME").isNotNull())
     counts = named.groupBy("EMPLOYER_NAME").agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = counts.agg(F.sum("approx_rows").alias("_n")).withColumn("_k", F.lit(0))
+    total = counts.agg(F.sum("approx_rows").alias("_n"))
     return (
-        counts.withColumn("_k", F.lit(0))
-        .join(F.broadcast(total), "_k")
+        attach_row(counts, total)
         .where(F.col("approx_rows") >= F.lit(share) * F.col("_n"))
         .select("EMPLOYER_NAME", "approx_rows")
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.rounding import thousands
 from laborlens.functions.text import nonblank
-from laborlens.operators.joins import join_group_table
+from laborlens.operators.joins import attach_row, join_group_table
 
 
 def quantile_grid(step: float = 0.10) -> list[tuple[int, float]]:
@@ -82,12 +82,11 @@ def rank_quantiles(counts: DataFrame, value_col: str, fractions, buckets: int =
     Returns (``_i``, ``value``) for fraction index ``_i``; no rows when there are no values.
     """
     v = F.col(value_col)
-    one = F.lit(0)
     stats = counts.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_freq").alias("_n")).where(
         F.col("_n").isNotNull()
     )
     bucket = F.when(F.col("_hi") > F.col("_lo"), F.width_bucket(v, F.col("_lo"), F.col("_hi"), F.lit(buckets))).otherwise(1)
-    bucketed = counts.withColumn("_k", one).join(F.broadcast(stats.withColumn("_k", one)), "_k").withColumn("_b", bucket)
+    bucketed = attach_row(counts, stats).withColumn("_b", bucket)
     sizes = bucketed.groupBy("_b").agg(F.sum("_freq").alias("_size"))
     ranges = sizes.withColumn("_end", F.sum("_size").over(Window.orderBy("_b"))).withColumn(
         "_start", F.col("_end") - F.col("_size")
@@ -213,7 +212,7 @@ def box_stats(df: DataFrame, value_col: str, by=None) -> DataFrame:
         F.max(F.when(v <= F.col("upper_fence"), v)).alias("_hi"),
         F.sum(F.when((v < F.col("lower_fence")) | (v > F.col("upper_fence")), F.col("_freq")).otherwise(0)).alias("outliers"),
     )
-    return quart.join(ends, keys).select(
+    return join_group_table(quart, ends, keys).select(
         *out_keys, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
         F.least(F.col("_lo"), F.col("q1")).alias("lower_whisker"),
         F.greatest(F.col("_hi"), F.col("q3")).alias("upper_whisker"),

@@ -79,7 +79,7 @@ def top_n_other(df: DataFrame, label, n: int | None = 40, by=None, digits: int =
     top = top.withColumn("is_other", F.lit(False))
     if not keep_all:
         top_sums = top.groupBy(*keys).agg(F.sum("count").alias("_top"))
-        other = totals.join(top_sums, keys).where(F.col("_labels") > n).select(
+        other = join_group_table(totals, top_sums, keys).where(F.col("_labels") > n).select(
             *keys,
             F.lit("Other").alias("value"),
             (F.col("_total") - F.col("_top")).alias("count"),

@@ -15,8 +15,28 @@ from pyspark.sql import functions as F
 BOUNDED_KEYS = frozenset({"cohort", "flag_column", "role", "side", "_group"})
 
 
+NO_GROUP = "_group"
+
+
+def attach_row(rows: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row table to every row, as a scalar subquery (no join).
+
+    The row is packed into one struct, so Spark computes it once.  An empty
+    table gives NULL values.
+    """
+    cols = list(one_row.columns)
+    packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
+    return rows.withColumns({c: packed[c] for c in cols})
+
+
 def join_group_table(rows: DataFrame, groups: DataFrame, keys, how: str = "inner") -> DataFrame:
-    """Join a per-group table to rows on ``keys``, broadcasting it only when its size is bounded."""
+    """Join a per-group table to rows on ``keys``, broadcasting it only when its size is bounded.
+
+    Without real groups (the constant key ``_group``) the single row is
+    attached as a scalar subquery instead of a join.
+    """
     keys = list(keys)
+    if keys == [NO_GROUP] and how == "inner":
+        return attach_row(rows, groups.drop(NO_GROUP))
     small = F.broadcast(groups) if set(keys) <= BOUNDED_KEYS else groups
     return rows.join(small, keys, how)

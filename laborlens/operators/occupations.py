@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.text import WHITESPACE_CLASS, casefold, nonblank
+from laborlens.operators.joins import attach_row
 
 TOKEN_SPLIT = r"[^\p{L}\p{N}]+"
 DEFAULT_ALPHA = 20.0
@@ -40,8 +41,8 @@ def _tokens(key: str) -> Column:
 
 
 def _with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row table to every row (broadcast join on a constant key)."""
-    return df.withColumn("_k", F.lit(0)).join(F.broadcast(one_row.withColumn("_k", F.lit(0))), "_k").drop("_k")
+    """Attach the columns of a one-row table to every row."""
+    return attach_row(df, one_row)
 
 
 def _best(scored: DataFrame, key: str, label: str, score: str) -> DataFrame:
