@@ -170,7 +170,8 @@ def monthly_cases_by_state(df: DataFrame, date_col: str = "DECISION_DATE", fallb
 
     The month rule is decided over the whole table (all states, blank ones
     too); like :func:`monthly_cases` it reads one shuffle of distinct
-    (months, state, case) rows for both the rule and the counts.
+    (months, state, case) rows for both the rule and the counts.  Case
+    numbers are never NULL, so every stated group counts at least one case.
     """
     pairs = df.select(
         month_key(date_col).alias("_dm"),
@@ -180,12 +181,17 @@ def monthly_cases_by_state(df: DataFrame, date_col: str = "DECISION_DATE", fallb
     ).distinct().withColumn("_group", F.lit(0))
     flags = pairs.groupBy("_group").agg((F.count_if(F.col("_dm").isNotNull()) > 0).alias("_has_date"))
     chosen = F.when(F.col("_has_date"), F.col("_dm")).otherwise(F.col("_fm"))
+    # Rows without a state are dropped after counting (their count is 0), not
+    # before: a filter on the state would be pushed below the distinct on one
+    # branch only, and the two branches would read the source twice.
+    stated_case = F.when(F.col("WORKSITE_STATE").isNotNull(), F.col("CASE_NUMBER"))
     return (
         join_group_table(pairs, flags, ["_group"])
         .select(chosen.alias("DECISION_MONTH"), "WORKSITE_STATE", "CASE_NUMBER")
-        .where(F.col("DECISION_MONTH").isNotNull() & F.col("WORKSITE_STATE").isNotNull())
+        .where(F.col("DECISION_MONTH").isNotNull())
         .groupBy("DECISION_MONTH", "WORKSITE_STATE")
-        .agg(F.count_distinct("CASE_NUMBER").alias("CASE_COUNT"))
+        .agg(F.count_distinct(stated_case).alias("CASE_COUNT"))
+        .where(F.col("CASE_COUNT") > 0)
     )
 
 
