@@ -27,6 +27,8 @@ from laborlens.llm.tables import pick, read_table, stored
 
 CAPACITY = 1024
 END_ID = 2
+#: Tokens by which an exchange must fill the fuller sequence.
+LEAST_GAIN = 4
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -153,6 +155,7 @@ def best_fit(counts: dict[int, int], capacity: int) -> Counter[Pattern]:
     return done
 
 
+@lru_cache(maxsize=1 << 18)
 def exchange(donor: Pattern, taker: Pattern, capacity: int) -> tuple[Pattern, Pattern] | None:
     """The exchange that fills ``taker`` most at the cost of ``donor``, which is no fuller.
 
@@ -175,36 +178,29 @@ def exchange(donor: Pattern, taker: Pattern, capacity: int) -> tuple[Pattern, Pa
     return tuple(sorted([*left, *back], reverse=True)), tuple(sorted([*right, x], reverse=True))
 
 
-def improve(patterns: Counter[Pattern], capacity: int) -> Counter[Pattern]:
-    """Exchange pieces between underfull sequences until no exchange raises the sum of squared fills.
+def improve(patterns: Counter[Pattern], capacity: int, least_gain: int = LEAST_GAIN) -> Counter[Pattern]:
+    """Exchange pieces between underfull sequences until no exchange gains ``least_gain`` tokens.
 
-    Every exchange makes the fuller of two sequences fuller still, so the search
-    ends; it stops early once no plan could need fewer sequences.
+    The emptiest sequence that can give makes a fuller one fuller still, which
+    raises the sum of squared fills, so the search ends.  It also ends once no
+    plan could need fewer sequences.
     """
     patterns = Counter(patterns)
     fewest = -(-sum(sum(p) * n for p, n in patterns.items()) // capacity)
-    searching = True
-    while searching and sum(patterns.values()) > fewest:
-        searching = False
+    while sum(patterns.values()) > fewest:
         underfull = sorted((p for p in patterns if sum(p) < capacity), key=lambda p: (sum(p), p))
-        for donor in underfull:
-            for taker in reversed(underfull):
-                if sum(taker) < sum(donor) or (donor == taker and patterns[donor] < 2):
-                    continue
-                found = exchange(donor, taker, capacity)
-                if not found:
-                    continue
-                times = patterns[donor] // 2 if donor == taker else min(patterns[donor], patterns[taker])
-                patterns.subtract({donor: times, taker: times} if donor != taker else {donor: 2 * times})
-                patterns.update({p: 0 for p in found})
-                for p in found:
-                    if p:
-                        patterns[p] += times
-                patterns = +patterns
-                searching = True
-                break
-            if searching:
+        for i, donor in enumerate(underfull):
+            takers = [(exchange(donor, p, capacity), p) for p in underfull[i + (patterns[donor] < 2) :]]
+            gain, after, taker = max(((sum(a[1]) - sum(p), a, p) for a, p in takers if a), default=(0, None, None))
+            if gain >= least_gain:
                 break
+        else:
+            break
+        times = patterns[donor] // 2 if donor == taker else min(patterns[donor], patterns[taker])
+        for pattern, change in ((donor, -times), (taker, -times), (after[0], times), (after[1], times)):
+            patterns[pattern] += change
+        del patterns[()]
+        patterns = +patterns
     return patterns
 
 
