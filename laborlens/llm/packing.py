@@ -28,7 +28,7 @@ from laborlens.llm.tables import pick, read_table, stored
 CAPACITY = 1024
 END_ID = 2
 #: Tokens by which an exchange must fill the fuller sequence.
-LEAST_GAIN = 4
+LEAST_GAIN = 16
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
