@@ -25,21 +25,10 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 )
 
-# Case folds into Latin letters that Spark's lower() does not make: characters
-# that expand into several (full Unicode case folding) and two that fold to ASCII.
-SPECIAL_FOLDS = (
-    ("ſ", "s"),  # long s
-    ("K", "k"),  # Kelvin sign
-    ("ß", "ss"),  # sharp s
-    ("ẞ", "ss"),  # capital sharp s
-    ("ﬀ", "ff"),
-    ("ﬁ", "fi"),
-    ("ﬂ", "fl"),
-    ("ﬃ", "ffi"),
-    ("ﬄ", "ffl"),
-    ("ﬅ", "st"),
-    ("ﬆ", "st"),
-)
+# Full Unicode case folding: characters that fold into one other, and those that expand into several.
+_FOLDS = {c: c.casefold() for c in map(chr, range(0x110000)) if c != c.casefold()}
+SINGLE_FOLDS = {c: to for c, to in _FOLDS.items() if len(to) == 1}
+EXPANDING_FOLDS = {c: to for c, to in _FOLDS.items() if len(to) > 1}
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -60,15 +49,20 @@ def nonblank(c: Column | str) -> Column:
 
 
 def casefold(c: Column | str) -> Column:
-    """Unicode case folding: expand ligatures and sharp s, then lower-case.
+    """Full Unicode case folding, as Python's str.casefold().
 
     All-ASCII text (the common case) is only lower-cased.
     """
     c = col(c)
-    out = c
-    for src, dst in SPECIAL_FOLDS:
-        out = F.replace(out, F.lit(src), F.lit(dst))
-    return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(F.lower(out))
+    single = F.translate(c, "".join(SINGLE_FOLDS), "".join(SINGLE_FOLDS.values()))
+    expanded = single
+    for src, dst in EXPANDING_FOLDS.items():
+        expanded = F.replace(expanded, F.lit(src), F.lit(dst))
+    return (
+        F.when(F.octet_length(c) == F.length(c), F.lower(c))
+        .when(c.rlike("[" + "".join(EXPANDING_FOLDS) + "]"), expanded)
+        .otherwise(single)
+    )
 
 
 def _alternation(words: Iterable[str]) -> str:

@@ -134,3 +134,18 @@ def test_employer_name_variants_match_brute_force(spark, small_dir):
     }
     got = {r[0]: (r[1], r[2], r[3]) for r in jobs.employer_name_variants(spark, small_dir).collect()}
     assert got == expected
+
+
+def test_employer_groups_on_long_chains_hubs_and_full_case_folding(spark, scratch):
+    spark.sparkContext.setCheckpointDir(scratch)
+    # Names and emails made up for the test: a chain whose smallest name is at one end, a shared mailbox, and names equal once folded.
+    chain = ["a0", *[f"b{i:03}" for i in range(299, 0, -1)]]
+    rows = [(name, f"chain{i + step}") for i, name in enumerate(chain) for step in (0, 1)]
+    rows += [(f"hub{i}", "shared") for i in range(200)]
+    rows += [("µ-ΟΔΌΣ", "m1"), ("ΜΆΙΟΣ ŉ", "m2"), ("μ-οδός", "m3"), ("μάιος ʼn", "M3")]
+    df = spark.createDataFrame(rows, "EMPLOYER_NAME string, EMPLOYER_POC_EMAIL string")
+    out = {r[0]: (r[1], r[2]) for r in contacts.employer_contact_groups(df).collect()}
+    folded = sorted({name.casefold() for name, _ in rows if name[0] not in "abh"})
+    assert len(folded) == 2
+    expected = {name: ("a0", 300) for name in chain} | {f"hub{i}": ("hub0", 200) for i in range(200)} | {name: (folded[0], 2) for name in folded}
+    assert out == expected
