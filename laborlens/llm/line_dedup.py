@@ -158,6 +158,20 @@ def remove_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     )
 
 
+def drop_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents with their remaining text, and all their other columns.
+
+    Documents of which nothing but white space remains are dropped; those that lost nothing stay as they are.
+    """
+    at = {name: f"_{docs.columns.index(name)}" for name in (key, text)}
+    plain = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    result = remove_shared_lines(docs, key, text, least_words).where("n_removed > 0").select(F.col("doc_id").alias("_key"), F.col("text").alias("_rest"))
+    joined = plain.join(result.dropDuplicates(["_key"]), plain[at[key]] == result["_key"], "left")
+    left = joined.where(F.col("_key").isNull() | F.col("_rest").rlike(r"\S"))
+    changed = left.withColumn(at[text], F.when(F.col("_key").isNull(), F.col(at[text])).otherwise(F.col("_rest")))
+    return changed.select(*plain.columns).toDF(*docs.columns)
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once passages of earlier documents are gone, with a digest of the kept text."""
     result = remove_shared_lines(read_table(spark, data_dir, "documents"))
