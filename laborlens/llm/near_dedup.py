@@ -7,7 +7,7 @@ sketches as well.  Documents that agree on a band of coordinates are candidates,
 and links are confirmed on the full sets.
 
 Equal sets are grouped first and compared once.  In a band shared by many
-documents, each is compared with a few central ones; only documents that this
+documents, each is compared with the most central ones, one after the other; only documents that this
 leaves in different groups are compared with each other.
 """
 
@@ -141,10 +141,8 @@ def link_sets(docs: DataFrame, sketches: DataFrame, similarity: int) -> DataFram
     for turn in range(CENTRAL_ROUNDS + 1):
         if turn < CENTRAL_ROUNDS:
             pick_of = F.struct("central", "id", "n", "root")
-            hubs = open_members.groupBy("band").agg(
-                F.array_distinct(F.array(F.max(pick_of), F.min_by(pick_of, "id"), F.max_by(pick_of, "id"))).alias("hubs")
-            )
-            others = hubs.select("band", F.explode("hubs").alias("hub")).select(
+            # One per band, and mostly the same one in all bands of a group, so a large group gives few pairs per document.
+            others = open_members.groupBy("band").agg(F.max(pick_of).alias("hub")).select(
                 "band", F.col("hub.id").alias("other"), F.col("hub.n").alias("other_n"), F.col("hub.root").alias("other_root")
             )
             candidates = open_members.join(others, "band").where((F.col("id") != F.col("other")) & (F.col("root") != F.col("other_root")) & close)

@@ -1,7 +1,7 @@
 """Remove byte strings that an earlier document already has, by parsing texts into phrases.
 
 A rolling hash picks a trigger in every 50-byte string: the least hash of its
-16-byte windows.  Successive strings with the same trigger form a phrase, and
+24-byte windows.  Successive strings with the same trigger form a phrase, and
 phrases overlap so that each string lies whole in exactly one.  The parse depends
 on nearby bytes only, so repeated text gives the same phrases wherever it stands,
 and a phrase that an earlier document has settles all its strings at once.
@@ -25,7 +25,7 @@ from laborlens.llm.fingerprints import mix, running_sum, slices, stretch_hashes
 from laborlens.llm.tables import pick, read_table, stored
 
 #: Bytes in the shortest string that is removed, and in the windows that compete to be its trigger.
-LENGTH, WINDOW = 50, 16
+LENGTH, WINDOW = 50, 24
 SLICE_BYTES = 2 << 20
 
 #: Stretches of texts: where they start and how many strings start in them; with hashes if they still look for partners.
