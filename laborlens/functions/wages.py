@@ -22,12 +22,12 @@ def parse_amount(c: Column | str) -> Column:
 
     Drops every '$', ',' and white-space character, keeps the text before the
     first '-' (so a range gives its lower end) and parses a plain decimal.
-    Anything else, including negative numbers, is NULL.
+    Anything else, including negative numbers and those too large for a double, is NULL.
     """
     cleaned = F.translate(col(c), "$," + WHITESPACE, "")
     head = F.substring_index(cleaned, "-", 1)
     number = F.regexp_extract(head, "^(" + AMOUNT_TEXT[1:-1] + ")$", 1)
-    return F.nullif(number, F.lit("")).try_cast("double")
+    return F.nullif(F.nullif(number, F.lit("")).try_cast("double"), F.lit(float("inf")))
 
 
 def normalize_pay_unit(c: Column | str) -> Column:

@@ -23,15 +23,15 @@ def repeated_cases(releases: dict[str, DataFrame]) -> DataFrame:
     whole row.
     """
     names = list(releases)
-    tagged = [df.withColumn("_release", F.lit(name)) for name, df in releases.items()]
+    tagged = [df.withColumn("_RELEASE", F.lit(name)) for name, df in releases.items()]
     union = union_periods(*tagged)
     per_case = (
         union.groupBy("CASE_NUMBER")
-        .agg(*[F.count_if(F.col("_release") == F.lit(n)).alias(f"_n{i}") for i, n in enumerate(names)])
+        .agg(*[F.count_if(F.col("_RELEASE") == F.lit(n)).alias(f"_n{i}") for i, n in enumerate(names)])
         .withColumn("rows", sum((F.col(f"_n{i}") for i in range(len(names))), F.lit(0)).cast("bigint"))
         .where(F.col("rows") >= 2)
     )
-    row_cols = [c for c in union.columns if c != "_release"]
+    row_cols = [c for c in union.columns if c != "_RELEASE"]
     distinct_rows = (
         union.join(per_case.select("CASE_NUMBER"), "CASE_NUMBER", "left_semi")
         .select(*row_cols)

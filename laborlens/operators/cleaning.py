@@ -39,7 +39,9 @@ def union_periods(*releases: DataFrame) -> DataFrame:
 
 
 def _column_or_null(df: DataFrame, name: str):
-    return F.col(name) if name in df.columns else F.lit(None).cast("string")
+    """The column whose standardised name is that of ``name``, or NULL."""
+    found = [c for c in df.columns if c.strip().upper() == name.strip().upper()]
+    return F.col("`" + found[0].replace("`", "``") + "`") if found else F.lit(None).cast("string")
 
 
 def wage_parts(df: DataFrame, amount_col: str = AMOUNT_COLUMN, unit_col: str = UNIT_COLUMN) -> DataFrame:

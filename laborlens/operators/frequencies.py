@@ -128,11 +128,11 @@ def nonzero_shares(df: DataFrame, columns, cohorts: dict | None = None) -> DataF
 
 
 def case_totals(df: DataFrame, by=None) -> DataFrame:
-    """Distinct non-null cases and summed integer-text worker positions."""
+    """Distinct non-null cases and summed integer-text worker positions (NULL if the sum needs more than 64 bits)."""
     keys = _keys(by)
     return df.groupBy(*keys).agg(
         F.count_distinct("CASE_NUMBER").alias("total_cases"),
-        F.coalesce(F.sum(integer_value("TOTAL_WORKER_POSITIONS")), F.lit(0)).cast("bigint").alias("total_positions"),
+        F.coalesce(F.sum(integer_value("TOTAL_WORKER_POSITIONS").cast("decimal(20,0)")), F.lit(0)).try_cast("bigint").alias("total_positions"),
     )
 
 

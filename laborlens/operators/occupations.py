@@ -37,7 +37,7 @@ def title_key(c: Column | str) -> Column:
 
 
 def _tokens(key: str) -> Column:
-    return F.array_distinct(F.filter(F.split(key, TOKEN_SPLIT), lambda t: F.length(t) >= 2))
+    return F.array_distinct(F.filter(F.split(key, TOKEN_SPLIT), lambda t: F.length(t) >= 1))
 
 
 def _with_row(df: DataFrame, one_row: DataFrame) -> DataFrame:

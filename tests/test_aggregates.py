@@ -173,3 +173,19 @@ def test_ranked_wage_deciles_equal_default(spark, medium_dir):
     ranked = sorted(tuple(r) for r in report.wage_deciles_with(clean, Settings(ranked_quantiles=True)).collect())
     default = sorted(tuple(r) for r in report.wage_deciles_with(clean, Settings()).collect())
     assert ranked == default and len(ranked) == 11
+
+
+def test_wage_rules_accept_column_names_in_any_case(spark):
+    from laborlens.operators import cleaning
+
+    rows = spark.createDataFrame([("5000", "Hour"), ("60", "hour"), ("1e999", "Year")], "Pay string, ` unit` string")
+    assert cleaning.drop_wage_outliers(rows, "PAY", "Unit").count() == 2
+    wages = cleaning.add_annual_wage(rows, "pay", "unit").select("OFFERED_WAGE_ANNUAL_USD").collect()
+    assert sorted((w[0] for w in wages), key=str) == [10_400_000.0, 124_800.0, None]
+
+
+def test_case_totals_survive_a_sum_past_64_bits(spark):
+    from laborlens.operators import frequencies
+
+    rows = spark.createDataFrame([("a", "9223372036854775807"), ("b", "5")], "CASE_NUMBER string, TOTAL_WORKER_POSITIONS string")
+    assert tuple(frequencies.case_totals(rows).first()) == (2, None)

@@ -37,3 +37,9 @@ def test_invalid_integer_values(spark):
     df = spark.createDataFrame([("a", " 1 ", "1.0"), ("b", None, "-1")], "CASE_NUMBER string, TOTAL_WORKER_POSITIONS string, CHANGE_EMPLOYER string")
     out = sorted(tuple(r) for r in cases.invalid_integer_values(df).collect())
     assert out == [("a", "CHANGE_EMPLOYER", "1.0"), ("b", "TOTAL_WORKER_POSITIONS", None)]
+
+
+def test_same_row_in_both_releases_is_one_distinct_row(spark):
+    row = spark.createDataFrame([("I-1", "NY")], "CASE_NUMBER string, WORKSITE_STATE string")
+    found = cases.repeated_cases({"first": row, "second": row}).first()
+    assert (found["rows"], found["distinct_rows"]) == (2, 1)
