@@ -7,8 +7,10 @@ sketches as well.  Documents that agree on a band of coordinates are candidates,
 and links are confirmed on the full sets.
 
 Equal sets are grouped first and compared once.  In a band shared by many
-documents, each is compared with the most central ones, one after the other; only documents that this
-leaves in different groups are compared with each other.
+documents, each is compared with the most central ones, one after the other.
+Documents that this leaves in different groups are compared with each other only
+if they differ from the first central one in the same way: similar sets that are both far from
+it must share some of their differences.
 """
 
 from __future__ import annotations
@@ -117,6 +119,46 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(left, "src").join(right, "dst").select("src", "dst", "left", "right").mapInArrow(run, "src long, dst long")
 
 
+def differences(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """How each document ``id`` of the pairs (id, hub) differs from its hub.
+
+    Returns id, hub, d (shingles in one of the two sets only) and parts, the first of these: what the
+    hub lacks before what the document lacks.  Two sets that are similar enough, not both to the
+    hub, have a difference in common, and the first common one is always among the parts of both.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, parts = [], []
+            for left, right in zip(batch.column("left"), batch.column("right")):
+                a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
+                found = np.concatenate((np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)))
+                # A partner has at most 100 / similarity times as many shingles.
+                first = (100 - similarity) * len(a) // similarity + 1
+                sizes.append(len(found))
+                parts.append(found[:first].astype(np.int64))
+            columns = [pa.array(sizes, pa.int64()), pa.array(parts, pa.list_(pa.int64()))]
+            yield pa.record_batch([batch.column("id"), batch.column("hub"), *columns], names=["id", "hub", "d", "parts"])
+
+    left = sets.select("id", F.col("hashes").alias("left"))
+    right = sets.select(F.col("id").alias("hub"), F.col("hashes").alias("right"))
+    return pairs.join(left, "id").join(right, "hub").select("id", "hub", "left", "right").mapInArrow(run, "id long, hub long, d long, parts array<long>")
+
+
+def alike_differences(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Candidates (id, other) among the members (hub, id, n, root) of different groups, by their differences from the hub."""
+    found = differences(members.select("id", "hub"), sets, similarity)
+    parts = members.join(found, ["id", "hub"]).select("hub", "id", "n", "root", "d", F.posexplode("parts").alias("place", "part"))
+    parts = parts.withColumn("rest", F.col("d") - F.col("place")).drop("place")
+    others = parts.select("hub", "part", *[F.col(name).alias(f"other_{name}") for name in ("id", "n", "root", "d", "rest")])
+    # Differences that the two must share, from here on, for their union to be small enough.
+    needed = (F.col("d") + F.col("other_d")) * (100 + similarity) - (F.col("n") + F.col("other_n")) * (100 - similarity)
+    enough = F.least("rest", "other_rest") * 2 * (100 + similarity) >= needed
+    close = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * similarity
+    pairs = parts.join(others, ["hub", "part"]).where((F.col("id") < F.col("other_id")) & (F.col("root") != F.col("other_root")) & close & enough)
+    return pairs.select("id", F.col("other_id").alias("other"))
+
+
 def _ordered(a: str, b: str) -> list[F.Column]:
     return [F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")]
 
@@ -137,23 +179,18 @@ def link_sets(docs: DataFrame, sketches: DataFrame, similarity: int) -> DataFram
     open_members = save(members.join(central, "id").select("band", "id", "n", "central", F.col("id").alias("root")))
     close = (F.least("n", "other_n") * 100) >= (F.greatest("n", "other_n") * similarity)
 
-    links = None
-    for turn in range(CENTRAL_ROUNDS + 1):
-        if turn < CENTRAL_ROUNDS:
-            pick_of = F.struct("central", "id", "n", "root")
-            # One per band, and mostly the same one in all bands of a group, so a large group gives few pairs per document.
-            others = open_members.groupBy("band").agg(F.max(pick_of).alias("hub")).select(
-                "band", F.col("hub.id").alias("other"), F.col("hub.n").alias("other_n"), F.col("hub.root").alias("other_root")
-            )
-            candidates = open_members.join(others, "band").where((F.col("id") != F.col("other")) & (F.col("root") != F.col("other_root")) & close)
-        else:
-            others = open_members.select("band", F.col("id").alias("other"), F.col("n").alias("other_n"), F.col("root").alias("other_root"))
-            candidates = open_members.join(others, "band").where((F.col("id") < F.col("other")) & (F.col("root") != F.col("other_root")) & close)
+    links, hubs = None, None
+    for _ in range(CENTRAL_ROUNDS):
+        pick_of = F.struct("central", "id", "n", "root")
+        # One per band, and mostly the same one in all bands of a group, so a large group gives few pairs per document.
+        others = open_members.groupBy("band").agg(F.max(pick_of).alias("hub")).select(
+            "band", F.col("hub.id").alias("other"), F.col("hub.n").alias("other_n"), F.col("hub.root").alias("other_root")
+        )
+        hubs = others.select("band", F.col("other").alias("hub")) if hubs is None else hubs
+        candidates = open_members.join(others, "band").where((F.col("id") != F.col("other")) & (F.col("root") != F.col("other_root")) & close)
         found = verified(candidates.select(*_ordered("id", "other")).distinct(), sets, similarity)
         links = save(found if links is None else links.unionByName(found))
         roots = component_roots(links, save)
-        if turn == CENTRAL_ROUNDS:
-            break
         # Whoever met the central ones is done with them; bands whose other members are one group are done.
         tried = others.select("band", F.col("other").alias("id"))
         left = open_members.drop("root").join(tried, ["band", "id"], "left_anti")
@@ -161,8 +198,10 @@ def link_sets(docs: DataFrame, sketches: DataFrame, similarity: int) -> DataFram
         unsettled = left.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
         open_members = save(left.join(unsettled, "band").select("band", "id", "n", "central", "root"))
         if open_members.isEmpty():
-            break
-    return roots
+            return roots
+    rest = save(open_members.join(hubs, "band").select("hub", "id", "n", "root").distinct())
+    found = verified(alike_differences(rest, sets, similarity).select(*_ordered("id", "other")).distinct(), sets, similarity)
+    return component_roots(save(links.unionByName(found)), save)
 
 
 def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: int = SIMILARITY) -> DataFrame:

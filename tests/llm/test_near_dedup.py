@@ -7,7 +7,7 @@ import re
 
 import numpy as np
 
-from laborlens.llm.near_dedup import near_groups, sketch
+from laborlens.llm.near_dedup import alike_differences, near_groups, sketch
 
 
 def _brute_force(texts):
@@ -59,3 +59,44 @@ def test_sketch_estimates_similarity_and_is_full():
 
 def test_empty_table(spark):
     assert near_groups(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_links_far_from_the_central_document_equal_brute_force(spark):
+    random.seed(5)
+    vocabulary = [f"w{i}" for i in range(3_000)]
+    base = random.choices(vocabulary, k=150)
+
+    def edited(words, n):
+        words = list(words)
+        for place in random.sample(range(len(words)), n):
+            words[place] = random.choice(vocabulary)
+        return words
+
+    variants = [edited(base, n) for n in (0, 1, 2, 3, 4, 5, 6, 8) for _ in range(6)]
+    texts = [" ".join(edited(variant, n)) for variant in variants for n in (0, 1, 2)]
+    random.shuffle(texts)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_groups(docs).collect()}
+    assert found == _brute_force(dict(enumerate(texts)))
+
+
+def test_differences_find_every_link_beside_the_hub(spark):
+    rng = np.random.default_rng(8)
+    hub = rng.integers(0, 1 << 63, 120, dtype=np.uint64)
+    extra = rng.integers(0, 1 << 63, 60, dtype=np.uint64)
+    sets = {0: np.sort(hub)}
+    for i in range(1, 120):
+        kept = hub[rng.random(120) < rng.choice([0.8, 0.9, 0.97])]
+        near = sets[int(rng.integers(0, i))] if i % 2 else kept
+        near = near[rng.random(len(near)) < 0.97]
+        sets[i] = np.unique(np.concatenate((near, rng.choice(extra, int(rng.integers(0, 12))))))
+
+    def linked(a, b):
+        common = len(np.intersect1d(sets[a], sets[b]))
+        return 100 * common >= 85 * (len(sets[a]) + len(sets[b]) - common)
+
+    wanted = {(a, b) for a in sets for b in sets if 0 < a < b and linked(a, b) and not (linked(a, 0) and linked(b, 0))}
+    table = spark.createDataFrame([(i, bytearray(values.tobytes())) for i, values in sets.items()], "id long, hashes binary")
+    members = spark.createDataFrame([(0, i, len(values), i) for i, values in sets.items() if i], "hub long, id long, n long, root long")
+    found = {(r.id, r.other) for r in alike_differences(members, table, 85).collect()}
+    assert len(wanted) > 20 and wanted <= found
