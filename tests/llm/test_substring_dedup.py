@@ -32,6 +32,24 @@ def test_equal_to_brute_force(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, t in texts.items()], "doc_id long, text string, Kept string").repartition(7)
     found = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs).collect()}
     assert found == _brute_force(texts)
+    crowded = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs, crowd=2).collect()}
+    assert crowded == found
+
+
+def test_texts_are_exchanged_once(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    result = remove_repeats(docs)
+    assert result._jdf.queryExecution().executedPlan().toString().count("MapInArrow parse") == 2
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "ReusedExchange" in plan.partition("Initial Plan")[0]
+
+
+def test_repeated_keys(spark):
+    rows = [(1, "x" * 90), (1, "abc" * 40), (2, "abc" * 30), (2, "y"), (None, "abc" * 30)]
+    found = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    assert {(r.doc_id, r.n_removed) for r in found} == {(1, 0), (2, 90), (2, 0), (None, 0)}
 
 
 def test_empty_table(spark):
