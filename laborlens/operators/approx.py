@@ -34,13 +34,17 @@ def approx_monthly_cases(df: DataFrame, rsd: float = 0.01) -> DataFrame:
     )
 
 
-def approx_employer_cases(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct cases per stripped employer name, HyperLogLog++ per employer."""
+def approx_employer_cases(df: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Distinct cases per stripped employer name.
+
+    A HyperLogLog sketch with 2**``lg_k`` registers errs by about 0.8 % at 14.  An employer with few cases
+    has a short list instead of registers, so the many small ones take little memory.
+    """
     return (
         df.select(nonblank("EMPLOYER_NAME").alias("EMPLOYER_NAME"), "CASE_NUMBER")
         .where(F.col("EMPLOYER_NAME").isNotNull())
         .groupBy("EMPLOYER_NAME")
-        .agg(F.approx_count_distinct("CASE_NUMBER", rsd).alias("approx_cases"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("CASE_NUMBER", lg_k)).alias("approx_cases"))
     )
 
 

@@ -1,8 +1,8 @@
 """Wage distributions: exact medians per group, quantile tables, summaries, box plots.
 
-Quantiles are exact and linearly interpolated (``percentile`` / ``median``).
-Spark aggregates them partially per task as value -> count maps, so memory
-grows with the distinct wages of a group, not with its rows.
+Quantiles are exact and linearly interpolated.  Medians of many groups come from
+Spark's ``median``, whose memory grows with the distinct wages of a group, not with
+its rows; quantiles of whole tables and cohorts come from :func:`exact_quantiles`.
 """
 
 from __future__ import annotations
@@ -68,67 +68,46 @@ def median_extremes(medians: DataFrame, label: str = "SOC_TITLE", k: int = 10) -
     return sides[0].unionByName(sides[1])
 
 
-def rank_quantiles(counts: DataFrame, value_col: str, fractions, buckets: int = 4096) -> DataFrame:
-    """Exact, linearly interpolated quantiles of a whole table from its value counts.
+def exact_quantiles(counts: DataFrame, value_col: str, fractions, keys) -> DataFrame:
+    """Exact, linearly interpolated quantiles per group, without a task that holds all values of a group.
 
-    ``counts`` holds distinct non-NULL values with their frequency ``_freq``
-    (see :func:`value_counts`).  Instead of merging every distinct value into
-    one task, values are put in equal-width buckets, bucket sizes are summed
-    into rank ranges (a table of at most ``buckets`` + 1 rows), and exact ranks
-    are worked out only inside the few buckets that hold a wanted rank.  The
-    interpolation is Spark's ``percentile``:
-    ``(hi - pos) * v[lo] + (pos - lo) * v[hi]`` with ``pos = (n - 1) * q``.
+    ``counts`` comes from :func:`value_counts`.  Values are put in buckets a
+    fraction of a percent wide, whose sizes tell which of them hold a wanted
+    rank; only values in those are put in order.  Bucket widths grow with the value, so an
+    absurdly large one does not push all others into one bucket.  Results equal
+    Spark's ``percentile``.
 
-    Returns (``_i``, ``value``) for fraction index ``_i``; no rows when there are no values.
+    Returns the keys, ``_n`` (values in the group) and ``_q`` (array of quantiles); no row for a group without values.
     """
-    v = F.col(value_col)
-    stats = counts.agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_freq").alias("_n")).where(
-        F.col("_n").isNotNull()
-    )
-    bucket = F.when(F.col("_hi") > F.col("_lo"), F.width_bucket(v, F.col("_lo"), F.col("_hi"), F.lit(buckets))).otherwise(1)
-    bucketed = attach_row(counts, stats).withColumn("_b", bucket)
-    sizes = bucketed.groupBy("_b").agg(F.sum("_freq").alias("_size"))
-    ranges = sizes.withColumn("_end", F.sum("_size").over(Window.orderBy("_b"))).withColumn(
-        "_start", F.col("_end") - F.col("_size")
-    )
-    wanted = stats.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("_i"), F.lit(q).alias("_q"), ((F.col("_n") - 1) * F.lit(q)).alias("_pos"))
-                    for i, q in enumerate(fractions)
-                ]
-            )
-        )
-    ).withColumns({"_r_lo": F.floor("_pos"), "_r_hi": F.ceil("_pos")})
-    ranks = wanted.select("_i", F.explode(F.array_distinct(F.array("_r_lo", "_r_hi"))).alias("_r"))
-    located = ranks.join(F.broadcast(ranges), (F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_end")))
-    inside = bucketed.join(F.broadcast(located.select("_b").distinct()), "_b").withColumn(
-        "_upto", F.sum("_freq").over(Window.partitionBy("_b").orderBy(v))
-    )
-    at_rank = (
-        inside.join(F.broadcast(located.select("_b", "_start", "_r")), "_b")
-        .where((F.col("_start") + F.col("_upto") - F.col("_freq") <= F.col("_r")) & (F.col("_r") < F.col("_start") + F.col("_upto")))
-        .select("_r", v.alias("_v"))
-    )
-    lo = at_rank.select(F.col("_r").alias("_r_lo"), F.col("_v").alias("_v_lo"))
-    hi = at_rank.select(F.col("_r").alias("_r_hi"), F.col("_v").alias("_v_hi"))
-    joined = wanted.join(F.broadcast(lo), "_r_lo").join(F.broadcast(hi), "_r_hi")
-    value = F.when(F.col("_r_lo") == F.col("_r_hi"), F.col("_v_lo")).otherwise(
-        (F.col("_r_hi") - F.col("_pos")) * F.col("_v_lo") + (F.col("_pos") - F.col("_r_lo")) * F.col("_v_hi")
-    )
-    return joined.select("_i", value.alias("value"))
-
-
-def rank_quantile_table(df: DataFrame, value_col: str, step: float = 0.10, formatted: bool = False) -> DataFrame:
-    """:func:`quantile_table` for a whole table, computed with :func:`rank_quantiles`."""
-    grid = quantile_grid(step)
-    qs = rank_quantiles(value_counts(df, value_col, []), value_col, [q for _, q in grid])
-    labels = F.array(*[F.lit(p) for p, _ in grid])
-    out = qs.select(F.element_at(labels, F.col("_i") + 1).cast("int").alias("percentile"), "value")
-    if formatted:
-        out = out.withColumn("value_fmt", thousands("value"))
-    return out
+    v = F.col(value_col).cast("double")
+    names = [f"_key{i}" for i in range(len(keys))]
+    rows = counts.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], v.alias("_v"), "_freq")
+    rows = rows.withColumn("_b", (F.signum("_v") * F.floor(F.ln(F.abs("_v") + 1) * 256)).cast("bigint"))
+    group = Window.partitionBy(*names)
+    positions = [(F.col("_n") - 1) * F.lit(q) for q in fractions]
+    ranks = F.array(*[edge(position) for position in positions for edge in (F.floor, F.ceil)])
+    wanted = F.exists(ranks, lambda rank: (rank >= F.col("_start")) & (rank < F.col("_end")))
+
+    sizes = rows.groupBy(*names, "_b").agg(F.sum("_freq").alias("_size"))
+    sizes = sizes.withColumns({"_end": F.sum("_size").over(group.orderBy("_b")), "_n": F.sum("_size").over(group)})
+    held = sizes.withColumn("_start", F.col("_end") - F.col("_size")).where(wanted)
+    held = held.select(*[F.col(n).alias(f"{n}_held") for n in names], F.col("_b").alias("_b_held"), F.col("_start").alias("_before"), "_n")
+    same = F.col("_b") == F.col("_b_held")
+    for name in names:
+        same &= F.col(name).eqNullSafe(F.col(f"{name}_held"))
+    inside = rows.join(held, same)
+    inside = inside.withColumn("_end", F.col("_before") + F.sum("_freq").over(Window.partitionBy(*names, "_b").orderBy("_v")))
+    inside = inside.withColumn("_start", F.col("_end") - F.col("_freq")).where(wanted)
+    found = inside.groupBy(*names).agg(F.max("_n").alias("_n"), F.collect_list(F.struct("_start", "_end", "_v")).alias("_at"))
+
+    def at(rank):
+        return F.filter("_at", lambda x: (x["_start"] <= rank) & (rank < x["_end"]))[0]["_v"]
+
+    def between(position):
+        low, high = F.floor(position), F.ceil(position)
+        return F.when(at(low) == at(high), at(low)).otherwise((high - position) * at(low) + (position - low) * at(high))
+
+    return found.select(*[F.col(n).alias(k) for k, n in zip(keys, names)], "_n", F.array(*map(between, positions)).alias("_q"))
 
 
 def quantile_table(df: DataFrame, value_col: str, step: float = 0.10, by=None, formatted: bool = False) -> DataFrame:
@@ -139,12 +118,7 @@ def quantile_table(df: DataFrame, value_col: str, step: float = 0.10, by=None, f
     grid = quantile_grid(step)
     df, keys, out_keys = _grouped(df, by)
     labels = F.array(*[F.lit(p) for p, _ in grid])
-    qs = (
-        df.where(F.col(value_col).isNotNull())
-        .groupBy(*keys)
-        .agg(F.percentile(value_col, F.array(*[F.lit(q) for _, q in grid])).alias("_q"))
-        .where(F.col("_q").isNotNull())
-    )
+    qs = exact_quantiles(value_counts(df, value_col, keys), value_col, [q for _, q in grid], keys)
     out = qs.select(*out_keys, F.inline(F.arrays_zip(labels.alias("percentile"), F.col("_q").alias("value"))))
     out = out.withColumn("percentile", F.col("percentile").cast("int"))
     if formatted:
@@ -155,15 +129,16 @@ def quantile_table(df: DataFrame, value_col: str, step: float = 0.10, by=None, f
 def describe_numeric(df: DataFrame, value_col: str) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of the non-NULL values."""
     v = F.col(value_col)
-    q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-    return df.where(v.isNotNull()).agg(
+    totals = df.where(v.isNotNull()).agg(
         F.count(v).alias("count"),
         F.avg(v).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
-        q.alias("_q"),
         F.max(v).alias("max"),
-    ).select(
+    )
+    grouped, keys, _ = _grouped(df, None)
+    quartiles = exact_quantiles(value_counts(grouped, value_col, keys), value_col, [0.25, 0.5, 0.75], keys)
+    return attach_row(totals, quartiles.select("_q")).select(
         "count", "mean", "std", "min",
         F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"),
         "max",
@@ -187,18 +162,15 @@ def box_stats(df: DataFrame, value_col: str, by=None) -> DataFrame:
     """Quartiles, 1.5 IQR fences, whiskers and outlier counts per group.
 
     A whisker is the furthest value within its fence, never inside the box.
-    Both passes run over per-group value counts: exact weighted quartiles,
+    Both passes run over per-group value counts: exact quartiles,
     then (after a broadcast join of the per-group fences) the whisker extremes
     and outlier counts.
     """
     df, keys, out_keys = _grouped(df, by)
     counts = value_counts(df, value_col, keys)
     v = F.col(value_col)
-    quart = counts.groupBy(*keys).agg(
-        F.sum("_freq").alias("n"),
-        F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("_freq")).alias("_q"),
-    ).select(
-        *keys, "n",
+    quart = exact_quantiles(counts, value_col, [0.25, 0.5, 0.75], keys).select(
+        *keys, F.col("_n").alias("n"),
         F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
     ).withColumn("iqr", F.col("q3") - F.col("q1")).withColumns(
         {

@@ -149,7 +149,3 @@ class Settings:
     min_extreme_rows: int = 500
     extremes: int = 10
     quantile_step: float = 0.10
-    # Whole-table quantiles: False merges per-task value counts in one task
-    # (fast while distinct values fit in memory); True ranks values inside
-    # equal-width buckets, so no task holds more than one bucket's values.
-    ranked_quantiles: bool = False

@@ -141,7 +141,7 @@ def test_preview_rows_use_sort_keys(spark):
     assert [r[0] for r in preview_rows(df, ["k"], 2).collect()] == [1, 2]
 
 
-def test_rank_quantiles_equal_percentile(spark):
+def test_exact_quantiles_equal_percentile(spark):
     import random
 
     rng = random.Random(7)
@@ -151,28 +151,21 @@ def test_rank_quantiles_equal_percentile(spark):
         "one value": [42.0] * 5,
         "two values": [1.0, 3.0],
         "single": [7.5],
+        "one absurd value": [1e20] + [rng.uniform(-50, 1e5) for _ in range(2000)],
     }
     fractions = [i / 10 for i in range(11)] + [0.25, 0.75, 0.33]
     for name, values in cases.items():
-        df = spark.createDataFrame([(v,) for v in values] + [(None,)], "w double")
-        got = {r["_i"]: r["value"] for r in distributions.rank_quantiles(distributions.value_counts(df, "w", []), "w", fractions, buckets=16).collect()}
-        want = df.agg(F.percentile("w", fractions)).first()[0]
-        assert [got[i] for i in range(len(fractions))] == want, name
+        df = spark.createDataFrame([(k, v) for v in values for k in ("a", None)] + [("b", None)], "k string, w double")
+        counts = distributions.value_counts(df, "w", ["k"])
+        got = {r.k: (r._n, r._q) for r in distributions.exact_quantiles(counts, "w", fractions, ["k"]).collect()}
+        want = df.where("k = 'a'").agg(F.percentile("w", fractions)).first()[0]
+        assert got == {"a": (len(values), want), None: (len(values), want)}, name
 
 
-def test_rank_quantile_table_empty(spark):
+def test_quantile_table_without_values(spark):
     df = spark.createDataFrame([(None,)], "w double")
-    assert distributions.rank_quantile_table(df, "w").count() == 0
-
-
-def test_ranked_wage_deciles_equal_default(spark, medium_dir):
-    from laborlens.plans import jobs, report
-    from laborlens.settings import Settings
-
-    clean = jobs.cleaned(spark, medium_dir)
-    ranked = sorted(tuple(r) for r in report.wage_deciles_with(clean, Settings(ranked_quantiles=True)).collect())
-    default = sorted(tuple(r) for r in report.wage_deciles_with(clean, Settings()).collect())
-    assert ranked == default and len(ranked) == 11
+    assert distributions.quantile_table(df, "w").count() == 0
+    assert distributions.describe_numeric(df, "w").first()["count"] == 0
 
 
 def test_wage_rules_accept_column_names_in_any_case(spark):
