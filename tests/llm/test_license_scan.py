@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from laborlens.llm.license_scan import find_licenses
 from laborlens.llm.license_texts import NOTICES
 
@@ -37,5 +39,23 @@ def test_differences_and_odd_texts(spark):
     assert docs[4][1][late.start : late.end] == "All rights reserved"
 
 
+def test_notices_inside_long_lines(spark):
+    rng = random.Random(3)
+    prose = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randrange(2, 9))) for _ in range(3_000))
+    docs = []
+    for i, (_, wording) in enumerate(NOTICES):
+        cut = prose.index(" ", rng.randrange(len(prose) - 100))
+        docs.append((i, f"{prose[:cut]} {wording} {prose[cut:]}"))
+    rows = find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.license) for row in rows) == [(i, name) for i, (name, _) in enumerate(NOTICES)]
+
+
+def test_notice_whose_last_lines_do_not_mention_licensing(spark):
+    wording = next(text for name, text in NOTICES if name == "GPL-3.0-or-later")
+    text = "# " + wording.replace("the Free", "\n# the Free").replace("(at", "\n# (at").replace("any later", "\n# any later")
+    (row,) = find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (row.license, row.matched, row.missing, row.added) == ("GPL-3.0-or-later", 1.0, [], [])
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
