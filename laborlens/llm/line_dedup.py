@@ -4,7 +4,9 @@ A line shared with earlier documents points to the earliest of them, however
 many there are, so the number of pairs grows with the number of lines only.  Each
 pair is aligned with patience diff: lines that occur once in both documents are
 the anchors, and equal neighbours join them.  Aligned blocks go from the later
-document; the earliest document that has a line always keeps it.
+document; the earliest document that has a line always keeps it.  An alignment
+keeps order, so what it leaves is searched once more for passages that the earlier
+document has anywhere: moved ones, and ones that the later document repeats.
 """
 
 from __future__ import annotations
@@ -90,6 +92,62 @@ def align(a: list[int], b: list[int]) -> list[Block]:
     return blocks
 
 
+def common_runs(a: list[int | None], b: list[int]) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of lines in ``a`` that ``b`` has anywhere and that no longer such run contains.
+
+    The runs of ``b`` are kept in a suffix automaton, so the time grows with the number of lines however often they repeat.
+    """
+    follow: list[dict[int, int]] = [{}]
+    shorter, longest = [-1], [0]
+    state = 0
+    for line in b:
+        new = len(follow)
+        follow.append({})
+        shorter.append(0)
+        longest.append(longest[state] + 1)
+        while state >= 0 and line not in follow[state]:
+            follow[state][line] = new
+            state = shorter[state]
+        if state >= 0:
+            known = follow[state][line]
+            if longest[known] > longest[state] + 1:
+                split = len(follow)
+                follow.append(dict(follow[known]))
+                shorter.append(shorter[known])
+                longest.append(longest[state] + 1)
+                shorter[known] = split
+                while state >= 0 and follow[state].get(line) == known:
+                    follow[state][line] = split
+                    state = shorter[state]
+                known = split
+            shorter[new] = known
+        state = new
+    state = size = 0
+    for i, line in enumerate([*a, None]):
+        before = size
+        while state > 0 and line not in follow[state]:
+            state = shorter[state]
+            size = longest[state]
+        if line in follow[state]:
+            state, size = follow[state][line], size + 1
+        if before and size <= before:
+            yield i - before, i
+
+
+def shared_passages(new: list[int], old: list[int], words: list[int], least_words: int = LEAST_WORDS) -> list[tuple[int, int]]:
+    """Start and end of the passages of ``new`` to delete, after which it has none of ``least_words`` in common with ``old``."""
+    found = [(first, first + n) for first, _, n in align(new, old) if sum(words[first : first + n]) >= least_words]
+    left: list[int | None] = list(new)
+    for first, end in found:
+        left[first:end] = [None] * (end - first)
+    known, run = set(old), 0
+    for line, n in zip(left, words):
+        run = run + n if line in known else 0
+        if run >= least_words:
+            return found + [(first, end) for first, end in common_runs(left, old) if sum(words[first:end]) >= least_words]
+    return found
+
+
 def line_table(docs: DataFrame) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): the hashes of its lines and their numbers of words."""
     lines = F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line: F.trim(F.regexp_replace(line, r"[\s]+", " ")))
@@ -101,7 +159,7 @@ def line_table(docs: DataFrame) -> DataFrame:
 
 
 def shared_blocks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """The aligned blocks of each document of ``docs`` (doc_id, text) with earlier ones.
+    """The passages that each document of ``docs`` (doc_id, text) shares with earlier ones.
 
     Returns doc_id, earlier_id, first_line, end_line (from 0, end exclusive).
     """
@@ -117,10 +175,8 @@ def shared_blocks(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
         for batch in batches:
             rows = []
             for doc_id, earlier_id, old, new, words in zip(*[batch.column(name) for name in _PAIR]):
-                counts = words.as_py()
-                for first, _, n in align(new.as_py(), old.as_py()):
-                    if sum(counts[first : first + n]) >= least_words:
-                        rows.append((doc_id.as_py(), earlier_id.as_py(), first, first + n))
+                for first, end in shared_passages(new.as_py(), old.as_py(), words.as_py(), least_words):
+                    rows.append((doc_id.as_py(), earlier_id.as_py(), first, end))
             if rows:
                 yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _KINDS)], names=_NAMES)
 

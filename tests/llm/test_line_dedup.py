@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from laborlens.llm.line_dedup import align, remove_shared_lines
+from laborlens.llm.line_dedup import align, common_runs, remove_shared_lines, shared_passages
 
 
 def test_alignment_is_common_and_ordered():
@@ -20,6 +20,37 @@ def test_alignment_is_common_and_ordered():
         assert align(a, a) == ([(0, 0, len(a))] if a else [])
 
 
+def _has(run, lines):
+    return any(lines[j : j + len(run)] == run for j in range(len(lines)))
+
+
+def test_runs_equal_brute_force():
+    random.seed(6)
+    for _ in range(500):
+        a, b = ([random.randrange(random.choice([2, 5])) for _ in range(random.randrange(20))] for _ in range(2))
+        runs = [(i, k) for i in range(len(a)) for k in range(i + 1, len(a) + 1) if _has(a[i:k], b)]
+        assert sorted(common_runs(a, b)) == [r for r in runs if not any(s != r and s[0] <= r[0] and r[1] <= s[1] for s in runs)]
+
+
+def test_no_shared_passage_is_left():
+    random.seed(7)
+    for _ in range(500):
+        old = [random.randrange(9) for _ in range(random.randrange(20))]
+        new = [random.choice([random.randrange(12), *old]) for _ in range(random.randrange(20))]
+        words = [line % 4 for line in new]
+        gone = {i for first, end in shared_passages(new, old, words) for i in range(first, end)}
+        for i in range(len(new)):
+            for k in range(i + 1, len(new) + 1):
+                assert gone & set(range(i, k)) or sum(words[i:k]) < 5 or not _has(new[i:k], old)
+
+
+def test_moved_and_repeated_passages(spark):
+    first, second = ([f"line {i} of the {name} passage" for i in range(12)] for name in ("first", "second"))
+    docs = [(1, first + second), (2, second + ["in between"] + first), (3, first + ["own"] + first + first)]
+    table = spark.createDataFrame([(i, "\n".join(lines)) for i, lines in docs], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_shared_lines(table).where("doc_id > 1").collect()} == {2: "in between", 3: "own"}
+
+
 def test_documents(spark):
     long = [f"line number {i} of a long shared passage" for i in range(3_000)]
     docs = [
