@@ -57,5 +57,35 @@ def test_notice_whose_last_lines_do_not_mention_licensing(spark):
     assert (row.license, row.matched, row.missing, row.added) == ("GPL-3.0-or-later", 1.0, [], [])
 
 
+def test_similar_licences_keep_their_names(spark):
+    # Public wordings; the name in the third BSD clause is made up for the test.
+    notice = (
+        "This program is free software; you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+        "the Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    )
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+        "1. Redistributions of source code must retain the above copyright notice,\nthis list of conditions and the following disclaimer.\n"
+        "2. Redistributions in binary form must reproduce the above copyright notice,\nthis list of conditions and the following disclaimer in the "
+        "documentation\nand/or other materials provided with the distribution.\n"
+    )
+    third = (
+        "3. Neither the name of Example Ltd nor the names of its contributors\nmay be used to endorse or promote products derived from this "
+        "software\nwithout specific prior written permission.\n"
+    )
+    wanted = {
+        "GPL-2.0-or-later": notice.format("General Public License", 2),
+        "GPL-3.0-or-later": notice.format("General Public License", 3),
+        "LGPL-2.1-or-later": notice.format("Lesser General Public License", 2.1),
+        "AGPL-3.0-or-later": notice.format("Affero General Public License", 3),
+        "GPL-2.0-only": "This work is licensed under the GNU General Public License, version 2.",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + third,
+        "CC-BY-SA-3.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.",
+    }
+    rows = find_licenses(spark.createDataFrame(list(enumerate(wanted.values())), "doc_id long, text string")).collect()
+    assert sorted((row.doc_id, row.license) for row in rows) == list(enumerate(wanted))
+
+
 def test_empty_table(spark):
     assert find_licenses(spark.createDataFrame([], "doc_id long, text string")).collect() == []
