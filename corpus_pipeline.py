@@ -19,6 +19,10 @@ from laborlens.llm.packing import pack_documents
 from laborlens.llm.tables import read_table, stored
 
 
+#: Percent of their five-word shingles from which two documents count as near-duplicates.
+NEAR_SIMILARITY = 80
+
+
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told, because they have no letters."""
     return keep_known_languages(docs)
@@ -32,7 +36,7 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return drop_near_copies(docs)
+    return drop_near_copies(docs, similarity=NEAR_SIMILARITY)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

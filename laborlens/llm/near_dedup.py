@@ -29,8 +29,10 @@ from laborlens.operators.components import component_roots
 SHINGLE_WORDS = 5
 #: Percent of the union that the intersection must reach.
 SIMILARITY = 85
-#: A pair at 85 % agrees on none of 40 bands of 8 coordinates once in 300,000 times.
-BANDS, BAND_ROWS = 40, 8
+#: Bands of a sketch.
+BANDS = 40
+#: Share of the pairs just similar enough that may agree on no band.
+MOST_MISSED = 1e-5
 #: Times that each shared band compares its documents with new central ones before the rest meet each other.
 CENTRAL_ROUNDS = 2
 
@@ -38,7 +40,15 @@ _FULL = np.uint64(0xFFFFFFFFFFFFFFFF)
 _LOW = np.uint64(12)
 
 
-def sketch(values: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
+def band_rows(similarity: int) -> int:
+    """The most coordinates a band can have for pairs of this similarity to be found: 8 at 85 %, 6 at 80 %."""
+    rows = 1
+    while (1 - (similarity / 100) ** (rows + 1)) ** BANDS <= MOST_MISSED and rows < 16:
+        rows += 1
+    return rows
+
+
+def sketch(values: np.ndarray, size: int = BANDS * band_rows(SIMILARITY)) -> np.ndarray:
     """Fast similarity sketch of a non-empty set of 64-bit hashes.
 
     A coordinate holds the least (round, hash) that fell into it, with the round in the top bits.
@@ -60,8 +70,9 @@ def sketch(values: np.ndarray, size: int = BANDS * BAND_ROWS) -> np.ndarray:
 
 def band_keys(coordinates: np.ndarray) -> np.ndarray:
     """One key per band of a sketch; keys of different bands never meet."""
-    up, _ = powers(BAND_ROWS + 1)
-    bands = mix((mix(coordinates).reshape(BANDS, BAND_ROWS) * up[1:]).sum(1, dtype=np.uint64))
+    rows = len(coordinates) // BANDS
+    up, _ = powers(rows + 1)
+    bands = mix((mix(coordinates).reshape(BANDS, rows) * up[1:]).sum(1, dtype=np.uint64))
     return bands - bands % np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
 
 
@@ -73,15 +84,16 @@ def shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
             yield doc_id, np.unique(shingles(found.hashes[found.rows[i] : found.rows[i + 1]], SHINGLE_WORDS))
 
 
-def sketch_documents(docs: DataFrame) -> DataFrame:
+def sketch_documents(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
     """Per document of ``docs`` (doc_id, text): the size of its set, a 128-bit identity of the set, and its band keys."""
+    size = BANDS * band_rows(similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc_id, values in shingle_sets(batch):
                 sums = [int(mix(values ^ np.uint64(salt)).sum(dtype=np.uint64).astype(np.int64)) for salt in (1, 2)]
-                bands = band_keys(sketch(values)).astype(np.int64) if len(values) else []
+                bands = band_keys(sketch(values, size)).astype(np.int64) if len(values) else []
                 rows.append((doc_id, len(values), *sums, bands))
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
             if rows:
@@ -216,7 +228,7 @@ def near_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", simila
     Returns doc_id, n_shingles, component_id (the smallest key of the group) and kept (whether that is the row's own).
     """
     source = pick(docs, doc_id=key, text=text)
-    sketches = stored(sketch_documents(source), "near_dedup")
+    sketches = stored(sketch_documents(source, similarity), "near_dedup")
     identity = ["n", "a", "b"]
     firsts = sketches.where("n > 0").groupBy(*identity).agg(F.min("doc_id").alias("first_id"))
     classes = stored(sketches.select("doc_id", *identity).join(firsts, identity, "left"), "near_dedup")

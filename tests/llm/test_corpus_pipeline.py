@@ -38,3 +38,10 @@ def test_stages(spark, tmp_path):
         now = spark.read.parquet(f"{tmp_path}/{name}")
         kept.append(sorted({row.doc_id for row in now.collect()}))
     assert kept == [[1, 2, 3, 4, 7, 8], [1, 2, 3, 4, 7], [1, 2, 4, 7], [1, 2, 7], [1, 2, 7]]
+
+
+def test_near_copies_at_four_fifths_are_dropped(spark, tmp_path):
+    words = [f"w{i}" for i in range(300)]
+    copy = ["changed" if i % 50 == 20 else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(copy))], "doc_id long, text string")
+    assert [row.doc_id for row in corpus_pipeline.near_dedup(spark, docs, str(tmp_path)).collect()] == [1]

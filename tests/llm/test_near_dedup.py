@@ -10,7 +10,7 @@ import numpy as np
 from laborlens.llm.near_dedup import alike_differences, near_groups, sketch
 
 
-def _brute_force(texts):
+def _brute_force(texts, similarity=85):
     sets = {}
     for doc_id, text in texts.items():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -24,7 +24,7 @@ def _brute_force(texts):
 
     for a in texts:
         for b in texts:
-            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= similarity * len(sets[a] | sets[b]):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return {i: (len(sets[i]), find(i), find(i) == i) for i in texts}
@@ -80,6 +80,21 @@ def test_links_far_from_the_central_document_equal_brute_force(spark):
     assert found == _brute_force(dict(enumerate(texts)))
 
 
+def test_lower_similarity_equals_brute_force(spark):
+    random.seed(9)
+    vocabulary = [f"w{i}" for i in range(3_000)]
+    texts = []
+    for _ in range(60):
+        words = random.choices(vocabulary, k=300)
+        texts.append(" ".join(words))
+        for place in random.sample(range(0, 300, 6), random.choice([5, 6, 7])):
+            words[place] = "changed"
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_groups(docs, similarity=80).collect()}
+    assert found == _brute_force(dict(enumerate(texts)), 80)
+
+
 def test_differences_find_every_link_beside_the_hub(spark):
     rng = np.random.default_rng(8)
     hub = rng.integers(0, 1 << 63, 120, dtype=np.uint64)
