@@ -25,6 +25,8 @@ _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 #: Word boundaries by byte: white space only, or everything but letters, digits and non-ASCII bytes.
 WHITE_SPACE = _SPACE
 NOT_ALPHANUMERIC = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
+#: For ``bytes.translate``: A-Z in lower case, and a space for every ASCII character but letters and digits.
+FOLD = bytes(0x20 if separator else b for b, separator in enumerate(NOT_ALPHANUMERIC)).lower()
 
 _VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
 #: The same values with A-Z folded to a-z.

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+import laborlens
 from laborlens.session import run_dir
 
+# Task functions travel with their code, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(laborlens)
+
 
 def pick(df: DataFrame, *names: str, **renamed: str) -> DataFrame:
     """Only the named columns, found by exact name and optionally renamed (``new="old"``).
