@@ -48,21 +48,27 @@ def nonblank(c: Column | str) -> Column:
     return F.nullif(ustrip(c), F.lit(""))
 
 
-def casefold(c: Column | str) -> Column:
+def casefold(c: Column | str, letters: str | None = None) -> Column:
     """Full Unicode case folding, as Python's str.casefold().
 
-    All-ASCII text (the common case) is only lower-cased.
+    All-ASCII text (the common case) is only lower-cased.  With ``letters``, only
+    characters that fold into these letters are folded: enough to compare a text
+    with texts made of them, and a much smaller expression.
     """
     c = col(c)
-    single = F.translate(c, "".join(SINGLE_FOLDS), "".join(SINGLE_FOLDS.values()))
-    expanded = single
-    for src, dst in EXPANDING_FOLDS.items():
-        expanded = F.replace(expanded, F.lit(src), F.lit(dst))
-    return (
-        F.when(F.octet_length(c) == F.length(c), F.lower(c))
-        .when(c.rlike("[" + "".join(EXPANDING_FOLDS) + "]"), expanded)
-        .otherwise(single)
-    )
+    wanted = None if letters is None else set(letters)
+    single = {k: to for k, to in SINGLE_FOLDS.items() if wanted is None or to in wanted}
+    folded = F.translate(c, "".join(single), "".join(single.values()))
+    # Characters that expand into several share few endings: write the ending after them, then fold them to their first letter.
+    expanding = {k: to for k, to in EXPANDING_FOLDS.items() if wanted is None or wanted.issuperset(to)}
+    if expanding:
+        expanded = folded
+        for ending in sorted({to[1:] for to in expanding.values()}):
+            sources = "".join(k for k, to in expanding.items() if to[1:] == ending)
+            expanded = F.regexp_replace(expanded, f"([{sources}])", "$1" + ending)
+        expanded = F.translate(expanded, "".join(expanding), "".join(to[0] for to in expanding.values()))
+        folded = F.when(c.rlike("[" + "".join(expanding) + "]"), expanded).otherwise(folded)
+    return F.when(F.octet_length(c) == F.length(c), F.lower(c)).otherwise(folded)
 
 
 def _alternation(words: Iterable[str]) -> str:
@@ -119,7 +125,7 @@ def folded_in(c: Column | str, targets: Iterable[str]) -> Column:
     folded = sorted({t.casefold() for t in targets})
     if not folded:
         return F.lit(False)
-    return F.coalesce(casefold(ustrip(c)).isin(folded), F.lit(False))
+    return F.coalesce(casefold(ustrip(c), "".join(folded)).isin(folded), F.lit(False))
 
 
 def is_integer_text(c: Column | str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.rounding import thousands
-from laborlens.functions.text import nonblank
+from laborlens.functions.text import decimal_value, nonblank, upper_state
 from laborlens.operators.joins import attach_row, join_group_table
 
 
@@ -83,6 +83,8 @@ def exact_quantiles(counts: DataFrame, value_col: str, fractions, keys) -> DataF
     names = [f"_key{i}" for i in range(len(keys))]
     rows = counts.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], v.alias("_v"), "_freq")
     rows = rows.withColumn("_b", (F.signum("_v") * F.floor(F.ln(F.abs("_v") + 1) * 256)).cast("bigint"))
+    # The join below asks for this anyway; asked for here, both uses of the counts are one and the same shuffle.
+    rows = rows.where(F.col("_b").isNotNull())
     group = Window.partitionBy(*names)
     positions = [(F.col("_n") - 1) * F.lit(q) for q in fractions]
     ranks = F.array(*[edge(position) for position in positions for edge in (F.floor, F.ceil)])
@@ -248,3 +250,55 @@ def role_quantiles(
 
 def _role_key(role: str) -> str:
     return role.lower().replace(" ", "_")
+
+
+def pay_against_market(df: DataFrame, wage_col: str = "OFFERED_WAGE_ANNUAL_USD", min_count: int = 50) -> DataFrame:
+    """How each employer's offers compare with the median for the same occupation and worksite state.
+
+    An offer's market is all rows with its stripped occupation and cleaned state,
+    the employer's own included, if there are ``min_count``.  Offers without a market
+    or with a median of 0 are left out.  Equal offers of an employer are counted
+    before anything is joined, so a large market is a fraction of its rows.
+    """
+    market = ["_title", "_state"]
+    rows = df.where(F.col(wage_col).isNotNull()).select(
+        nonblank("SOC_TITLE").alias("_title"),
+        upper_state("WORKSITE_STATE").alias("_state"),
+        nonblank("EMPLOYER_NAME").alias("EMPLOYER_NAME"),
+        F.col(wage_col).alias("_wage"),
+    )
+    offers = rows.where(F.col("_title").isNotNull() & F.col("_state").isNotNull())
+    offers = offers.groupBy(*market, "EMPLOYER_NAME", "_wage").agg(F.count(F.lit(1)).alias("_rows"))
+    medians = offers.groupBy(*market).agg(F.sum("_rows").alias("_n"), F.percentile("_wage", 0.5, F.col("_rows")).alias("_median"))
+    medians = medians.where((F.col("_n") >= min_count) & (F.col("_median") != 0)).drop("_n")
+    compared = offers.join(medians, market).where(F.col("EMPLOYER_NAME").isNotNull())
+    return compared.groupBy("EMPLOYER_NAME").agg(
+        F.sum("_rows").alias("compared_rows"),
+        F.sum(F.when(F.col("_wage") > F.col("_median"), F.col("_rows")).otherwise(0)).alias("above_rows"),
+        F.percentile(F.col("_wage") / F.col("_median"), 0.5, F.col("_rows")).alias("median_ratio"),
+    )
+
+
+def summarize_counts(df: DataFrame, columns) -> DataFrame:
+    """Describe fields that hold counts as text: numbers, other values, missing ones, and the numbers' distribution.
+
+    All fields are unpivoted and counted by value in one scan; each distinct text is parsed once.
+    """
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("_text")) for c in columns]
+    texts = df.select(F.inline(F.array(*entries))).groupBy("column_name", "_text").agg(F.count(F.lit(1)).alias("_rows"))
+    number = decimal_value("_text")
+    texts = texts.withColumn("_value", F.when(F.abs(number) < F.lit(float("inf")), number))
+    v, n = F.col("_value"), F.col("_rows")
+    counted = F.sum(F.when(v.isNotNull(), n).otherwise(0))
+    quantiles = F.percentile("_value", F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75, 0.9)]), n)
+    out = texts.groupBy("column_name").agg(
+        counted.alias("numbers"),
+        F.sum(F.when(v.isNull() & F.col("_text").isNotNull(), n).otherwise(0)).alias("not_numbers"),
+        F.sum(F.when(F.col("_text").isNull(), n).otherwise(0)).alias("missing"),
+        F.try_divide(F.sum(v * n), counted).alias("mean"),
+        F.min(v).alias("min"),
+        quantiles.alias("_q"),
+        F.max(v).alias("max"),
+    )
+    at = [F.col("_q")[i].alias(name) for i, name in enumerate(("p25", "p50", "p75", "p90"))]
+    return out.select("column_name", "numbers", "not_numbers", "missing", "mean", "min", *at, "max")
