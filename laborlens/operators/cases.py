@@ -1,16 +1,17 @@
-"""Case-level work: repeated case numbers, the per-case merge and integer validation."""
+"""Case-level work: repeated cases, the per-case merge, changes between releases, processing times, integer validation."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from laborlens.functions.text import is_integer_text, tags
+from laborlens.functions.dates import month_key
+from laborlens.functions.text import is_integer_text, nonblank, tags
 from laborlens.operators.cleaning import union_periods
-from laborlens.settings import INTEGER_FIELDS
+from laborlens.settings import DATE_COLUMNS, INTEGER_FIELDS
+from laborlens.sources.tables import coerce_dates, path_exists, standardize_columns
 
 
 def repeated_cases(releases: dict[str, DataFrame]) -> DataFrame:
@@ -77,11 +78,9 @@ class CaseTable:
         self.log_path = f"{self.path}/_merged_releases"
 
     def _log(self) -> list:
-        try:
-            log = self.spark.read.parquet(self.log_path)
-        except AnalysisException:
+        if not path_exists(self.spark, self.log_path):
             return []
-        return log.orderBy("sequence").collect()
+        return self.spark.read.parquet(self.log_path).orderBy("sequence").collect()
 
     def merged_releases(self) -> list[str]:
         return [e["release"] for e in self._log()]
@@ -136,3 +135,51 @@ def invalid_integer_values(df: DataFrame, columns=INTEGER_FIELDS) -> DataFrame:
         "struct<column_name:string,raw_value:string>",
     )
     return df.select("CASE_NUMBER", F.inline(entries))
+
+
+def release_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Fields whose values differ between two releases, for cases in both.
+
+    For every case and field that both releases have, the sets of distinct
+    non-null values are compared: text as stored, dates by day.  Only rows of
+    shared cases are aggregated, in the partitioning of the join that finds them.
+    """
+    releases = [coerce_dates(standardize_columns(df)) for df in (before, after)]
+    fields = [c for c in releases[0].columns if c in releases[1].columns and c != "CASE_NUMBER"]
+
+    def text(c: str) -> Column:
+        return F.date_format(c, "yyyy-MM-dd") if c in DATE_COLUMNS else F.col(c).cast("string")
+
+    rows = [df.select("CASE_NUMBER", F.lit(side).alias("_side"), *[text(c).alias(c) for c in fields]) for side, df in enumerate(releases)]
+    shared = releases[0].select("CASE_NUMBER").intersect(releases[1].select("CASE_NUMBER"))
+    rows = rows[0].unionByName(rows[1]).join(shared, "CASE_NUMBER", "left_semi")
+
+    def values(c: str, side: int) -> Column:
+        return F.array_sort(F.collect_set(F.when(F.col("_side") == side, F.col(c))))
+
+    sets = rows.groupBy("CASE_NUMBER").agg(
+        *[F.struct(F.lit(c).alias("column_name"), values(c, 0).alias("before"), values(c, 1).alias("after")).alias(c) for c in fields]
+    )
+    changes = sets.select("CASE_NUMBER", F.inline(F.array(*fields)))
+    return changes.where(F.col("before") != F.col("after"))
+
+
+def processing_times(df: DataFrame) -> DataFrame:
+    """Days from receipt to decision per month of receipt and visa class.
+
+    Undecided rows and rows decided before they were received are counted apart;
+    with the decided ones they add up to the group's rows.  Days take few
+    distinct values, so exact quantiles of any group stay small.
+    """
+    days = F.date_diff("DECISION_DATE", "RECEIVED_DATE").cast("long")
+    rows = df.where(F.col("RECEIVED_DATE").isNotNull()).select(
+        month_key("RECEIVED_DATE").alias("received_month"), F.upper(nonblank("VISA_CLASS")).alias("visa_class"), days.alias("_days")
+    )
+    decided = F.when(F.col("_days") >= 0, F.col("_days"))
+    return rows.groupBy("received_month", "visa_class").agg(
+        F.count(decided).alias("decided_rows"),
+        F.count_if(F.col("_days").isNull()).alias("undecided_rows"),
+        F.count_if(F.col("_days") < 0).alias("impossible_rows"),
+        F.percentile(decided, 0.5).alias("median_days"),
+        F.percentile(decided, 0.9).alias("p90_days"),
+    )

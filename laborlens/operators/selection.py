@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.functions.text import (
+    casefold,
     contains_any,
     folded_in,
     integer_value,
@@ -89,6 +90,25 @@ def matched_keywords(df: DataFrame, keywords=JOB_TITLE_KEYWORDS) -> DataFrame:
     return df.where(keyword_match(keywords)).groupBy("JOB_TITLE").agg(F.count(F.lit(1)).alias("rows"))
 
 
+def suggest_keywords(df: DataFrame, soc_targets=SOC_TARGETS, keywords=JOB_TITLE_KEYWORDS) -> DataFrame:
+    """Two-word phrases in job titles that no keyword selects yet, with how many rows each would add and how many fit.
+
+    A row fits if its occupation is a target.  Words are runs of letters and
+    digits of the case-folded title; a row counts once per phrase.  Phrases that
+    no fitting row has are left out.  Each distinct title is cut only once.
+    """
+    titles = df.where(F.col("JOB_TITLE").isNotNull() & ~keyword_match(keywords))
+    titles = titles.select("JOB_TITLE", title_match(soc_targets).alias("_fits")).groupBy("JOB_TITLE")
+    titles = titles.agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_fits").alias("_target_rows"))
+    words = titles.withColumn("_words", F.regexp_extract_all(casefold("JOB_TITLE"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))).where(F.size("_words") > 1)
+    first = F.slice("_words", F.lit(1), F.size("_words") - 1)
+    second = F.slice("_words", F.lit(2), F.size("_words") - 1)
+    pairs = F.array_distinct(F.zip_with(first, second, lambda a, b: F.concat(a, F.lit(" "), b)))
+    phrases = words.select(F.explode(pairs).alias("phrase"), "_rows", "_target_rows").groupBy("phrase")
+    counted = phrases.agg(F.sum("_rows").alias("rows"), F.sum("_target_rows").alias("target_rows")).where(F.col("target_rows") > 0)
+    return counted.withColumn("target_share", F.col("target_rows") / F.col("rows"))
+
+
 def role_flags(rules=ROLE_RULES) -> dict[str, Column]:
     """Role name -> boolean: JOB_TITLE contains a phrase or SOC_TITLE starts with a prefix."""
     return {
@@ -136,12 +156,27 @@ def cohort_array(soc_targets=SOC_TARGETS, keywords=JOB_TITLE_KEYWORDS, cohorts=C
     return tags([(member[c], F.lit(c)) for c in cohorts])
 
 
+#: Where a written table keeps the cohorts of each row, so that later steps need not test titles again.
+COHORT_COLUMN = "COHORTS"
+
+
+def in_cohort(df: DataFrame, cohort: str, soc_targets=SOC_TARGETS, keywords=JOB_TITLE_KEYWORDS) -> Column:
+    """Whether a row of ``df`` belongs to a cohort, from its stored cohorts if it has them."""
+    if COHORT_COLUMN in df.columns:
+        return F.array_contains(COHORT_COLUMN, cohort)
+    return F.size(cohort_array(soc_targets, keywords, (cohort,))) > 0
+
+
 def with_cohorts(df: DataFrame, cohorts=COHORTS, soc_targets=SOC_TARGETS, keywords=JOB_TITLE_KEYWORDS) -> DataFrame:
     """One row per (row, cohort it belongs to), with a ``cohort`` column.
 
     Rows are repeated at most once per cohort, so a grouped aggregate over
-    ``cohort`` serves every cohort in one pass.
+    ``cohort`` serves every cohort in one pass.  Stored cohorts are used if the
+    table has them.
     """
+    if COHORT_COLUMN in df.columns:
+        found = df.withColumn("cohort", F.explode(COHORT_COLUMN)).drop(COHORT_COLUMN)
+        return found.where(F.col("cohort").isin(*cohorts)) if set(cohorts) != set(COHORTS) else found
     return df.withColumn("cohort", F.explode(cohort_array(soc_targets, keywords, cohorts)))
 
 

@@ -429,6 +429,101 @@ STREAM_TOP_EMPLOYERS_SQL = (
 )
 
 
+def folded(x: str) -> str:
+    """Stripped and case-folded text, NULL if blank (as far as lower-casing folds)."""
+    return f"lower({nonblank(x)})"
+
+
+def contact_filings(table: str) -> str:
+    """The filings of a table that the transfer outreach selects."""
+    return f"SELECT * FROM {table} WHERE {POSITION} AND {TRANSFER} AND ({STATES})"
+
+
+CHANGED_FIELDS = [c for c in FILING_COLUMNS if c not in ("CASE_NUMBER", "ORIGINAL_CERT_DATE")]
+
+
+def _change(c: str) -> str:
+    value = f"strftime({c}, '%Y-%m-%d')" if c in DATE_COLUMNS else c
+
+    def values(side: int) -> str:
+        return f"coalesce(list_sort(list(DISTINCT {value}) FILTER (WHERE _side = {side} AND {c} IS NOT NULL)), [])"
+
+    return f"SELECT CASE_NUMBER, '{c}' AS column_name, {values(0)} AS before, {values(1)} AS after FROM shared GROUP BY CASE_NUMBER"
+
+
+RELEASE_CHANGES_SQL = (
+    "WITH both_sides AS (SELECT 0 AS _side, * FROM filings UNION ALL BY NAME SELECT 1 AS _side, * REPLACE ("
+    + ", ".join(f"{date_text(c)} AS {c}" for c in LATER_DATES)
+    + ") FROM later_filings), shared AS (SELECT * FROM both_sides WHERE CASE_NUMBER IN (SELECT CASE_NUMBER FROM filings) "
+    "AND CASE_NUMBER IN (SELECT CASE_NUMBER FROM later_filings)) SELECT * FROM ("
+    + " UNION ALL ".join(_change(c) for c in CHANGED_FIELDS)
+    + ") WHERE before <> after"
+)
+PROCESSING_TIMES_SQL = (
+    f"WITH {RELEASES_CTE}, d AS (SELECT strftime(RECEIVED_DATE, '%Y-%m') AS received_month, upper({nonblank('VISA_CLASS')}) AS visa_class, "
+    "date_diff('day', CAST(RECEIVED_DATE AS DATE), CAST(DECISION_DATE AS DATE)) AS days FROM releases WHERE RECEIVED_DATE IS NOT NULL) "
+    "SELECT received_month, visa_class, count_if(days >= 0)::BIGINT AS decided_rows, count_if(days IS NULL)::BIGINT AS undecided_rows, "
+    "count_if(days < 0)::BIGINT AS impossible_rows, quantile_cont(days, 0.5) FILTER (WHERE days >= 0) AS median_days, "
+    "quantile_cont(days, 0.9) FILTER (WHERE days >= 0) AS p90_days FROM d GROUP BY ALL"
+)
+EMPLOYER_PAY_AGAINST_MARKET_SQL = (
+    f"WITH {CLEAN_CTE}, offers AS (SELECT {nonblank('SOC_TITLE')} AS title, upper({nonblank('WORKSITE_STATE')}) AS state, "
+    f"{nonblank('EMPLOYER_NAME')} AS employer, OFFERED_WAGE_ANNUAL_USD AS wage FROM clean WHERE OFFERED_WAGE_ANNUAL_USD IS NOT NULL), "
+    "market AS (SELECT title, state, quantile_cont(wage, 0.5) AS m FROM offers WHERE title IS NOT NULL AND state IS NOT NULL "
+    "GROUP BY ALL HAVING count(*) >= 50 AND m <> 0) "
+    "SELECT employer AS EMPLOYER_NAME, count(*)::BIGINT AS compared_rows, count_if(wage > m)::BIGINT AS above_rows, "
+    "quantile_cont(wage / m, 0.5) AS median_ratio FROM offers JOIN market USING (title, state) WHERE employer IS NOT NULL GROUP BY ALL"
+)
+SUGGEST_TITLE_KEYWORDS_SQL = (
+    f"WITH {RELEASES_CTE}, t AS (SELECT JOB_TITLE, lower({strip('SOC_TITLE')}) IN ({', '.join(_q(t.lower()) for t in SOC_TARGETS)}) AS fits "
+    f"FROM releases WHERE JOB_TITLE IS NOT NULL AND NOT {contains_any('JOB_TITLE', JOB_TITLE_KEYWORDS)}), "
+    r"w AS (SELECT fits, regexp_extract_all(lower(JOB_TITLE), '[\p{L}\p{N}]+') AS words FROM t), "
+    "p AS (SELECT fits, unnest(list_distinct([words[i] || ' ' || words[i + 1] FOR i IN range(1, len(words))])) AS phrase FROM w) "
+    "SELECT phrase, count(*)::BIGINT AS rows, count_if(fits)::BIGINT AS target_rows, count_if(fits) / count(*) AS target_share "
+    "FROM p GROUP BY phrase HAVING count_if(fits) > 0"
+)
+OUTREACH_CALL_SHEET_SQL = (
+    f"WITH r AS (SELECT *, {folded('EMPLOYER_NAME')} AS employer_key, {folded('EMPLOYER_POC_EMAIL')} AS contact_email, "
+    f"upper({nonblank('WORKSITE_STATE')}) AS state, {amount('WAGE_RATE_OF_PAY_FROM')} AS _a, {unit('WAGE_UNIT_OF_PAY')} AS _u "
+    f"FROM ({contact_filings('filings')})), k AS (SELECT *, CASE WHEN NOT {outlier('_a', '_u')} THEN {annual('_a', '_u')} END AS wage "
+    "FROM r WHERE employer_key IS NOT NULL), "
+    "e AS (SELECT employer_key, contact_email, count(DISTINCT CASE_NUMBER) AS n, max(RECEIVED_DATE) AS last FROM k GROUP BY ALL), "
+    "best AS (SELECT employer_key, contact_email FROM e QUALIFY row_number() OVER (PARTITION BY employer_key "
+    "ORDER BY contact_email IS NULL, n DESC, last DESC NULLS LAST, contact_email) = 1), "
+    "who AS (SELECT employer_key, contact_email, EMPLOYER_NAME, EMPLOYER_POC_FIRST_NAME, EMPLOYER_POC_LAST_NAME FROM k "
+    "QUALIFY row_number() OVER (PARTITION BY employer_key, contact_email ORDER BY RECEIVED_DATE DESC NULLS LAST, EMPLOYER_NAME DESC NULLS LAST, "
+    "EMPLOYER_POC_FIRST_NAME DESC NULLS LAST, EMPLOYER_POC_LAST_NAME DESC NULLS LAST) = 1), "
+    "a AS (SELECT employer_key, count(DISTINCT CASE_NUMBER)::BIGINT AS cases, max(RECEIVED_DATE) AS last_received, "
+    "quantile_cont(wage, 0.5) AS median_annual, string_agg(DISTINCT state, ',' ORDER BY state) AS WORKSITE_STATES FROM k GROUP BY employer_key) "
+    "SELECT a.employer_key, EMPLOYER_NAME, best.contact_email, EMPLOYER_POC_FIRST_NAME, EMPLOYER_POC_LAST_NAME, cases, last_received, "
+    "median_annual, WORKSITE_STATES FROM a JOIN best USING (employer_key) JOIN who ON who.employer_key = a.employer_key "
+    "AND who.contact_email IS NOT DISTINCT FROM best.contact_email"
+)
+NEW_OUTREACH_CONTACTS_SQL = (
+    f"WITH known AS (SELECT DISTINCT {folded('EMPLOYER_POC_EMAIL')} AS email FROM ({contact_filings('filings')})), "
+    f"later AS (SELECT * REPLACE ({date_text('RECEIVED_DATE')} AS RECEIVED_DATE) FROM later_filings) "
+    f"SELECT DISTINCT {', '.join(CONTACT_COLUMNS)} FROM ({contact_filings('later')}) "
+    f"WHERE {folded('EMPLOYER_POC_EMAIL')} IS NULL OR {folded('EMPLOYER_POC_EMAIL')} NOT IN (SELECT email FROM known WHERE email IS NOT NULL)"
+)
+
+
+def _count_field(c: str) -> str:
+    number = (
+        f"CASE WHEN regexp_full_match({strip(c)}, "
+        + r"'[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?'"
+        + f") AND isfinite(try_cast({strip(c)} AS DOUBLE)) THEN try_cast({strip(c)} AS DOUBLE) END"
+    )
+    quantiles = ", ".join(f"quantile_cont(v, {q}) AS {name}" for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75"), (0.9, "p90")))
+    return (
+        f"SELECT '{c}' AS column_name, count(v)::BIGINT AS numbers, count_if(v IS NULL AND t IS NOT NULL)::BIGINT AS not_numbers, "
+        f"count_if(t IS NULL)::BIGINT AS missing, avg(v) AS mean, min(v) AS min, {quantiles}, max(v) AS max "
+        f"FROM (SELECT {c} AS t, {number} AS v FROM clean)"
+    )
+
+
+COUNT_FIELD_SUMMARY_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(_count_field(c) for c in INTEGER_FIELDS)
+
+
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the tables."""
     return {
@@ -483,6 +578,13 @@ def oracle_queries() -> dict[str, str]:
         "employer_wage_trend": EMPLOYER_WAGE_TREND_SQL,
         "repeated_cases": REPEATED_CASES_SQL,
         "merge_release_into_cases": MERGE_RELEASE_INTO_CASES_SQL,
+        "release_changes": RELEASE_CHANGES_SQL,
+        "processing_times": PROCESSING_TIMES_SQL,
+        "employer_pay_against_market": EMPLOYER_PAY_AGAINST_MARKET_SQL,
+        "suggest_title_keywords": SUGGEST_TITLE_KEYWORDS_SQL,
+        "outreach_call_sheet": OUTREACH_CALL_SHEET_SQL,
+        "new_outreach_contacts": NEW_OUTREACH_CONTACTS_SQL,
+        "count_field_summary": COUNT_FIELD_SUMMARY_SQL,
         "stream_monthly_cases": STREAM_MONTHLY_CASES_SQL,
         "stream_contact_list": CONTACT_LIST_TRANSFERS_SQL,
         "stream_top_employers": STREAM_TOP_EMPLOYERS_SQL,

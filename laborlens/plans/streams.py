@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlens.session import run_dir
-from laborlens.sources import workbooks
 from laborlens.sources.tables import stream_table
 from laborlens.streaming import jobs
 
@@ -38,6 +37,5 @@ def stream_top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks converted as they land, with checkpointed progress."""
     base = run_dir(spark, "stream_convert_workbooks")
-    workbooks.limit_file_batches(spark)
     jobs.stream_convert_workbooks(stream_table(spark, data_dir, "workbook_files"), f"{base}/out", f"{base}/checkpoint")
     return jobs.converted_rows(spark, f"{base}/out")

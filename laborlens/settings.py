@@ -7,7 +7,8 @@ change targets without touching code.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+from dataclasses import dataclass, field, fields
 
 # The five date fields of a filing.
 DATE_COLUMNS = (
@@ -132,10 +133,35 @@ ROLE_RULES = (
 COHORTS = ("all", "data_positions", "transfers")
 
 
+@dataclass(frozen=True)
+class Search:
+    """An outreach search: occupations or title keywords, in some states or all (None), for all filings or transfers only."""
+
+    name: str
+    occupations: tuple = ()
+    keywords: tuple = ()
+    states: tuple | None = None
+    transfers_only: bool = False
+
+
+# Searches that the outreach job runs unless the settings name others.
+SEARCHES = (
+    Search("software_west", ("Software Developers", "Computer Systems Analysts"), (), ("CA", "OR", "WA"), True),
+    Search("finance_northeast", ("Financial Analysts",), ("Accountant", "Financial Analyst"), ("NY", "NJ", "CT", "MA")),
+    Search("french_titles", (), ("Ingénieur", "Analyste de données")),
+)
+
+
 @dataclass(frozen=True)
 class Settings:
-    """Targets and thresholds of the outreach and report jobs."""
+    """Releases, targets and thresholds of the outreach and report jobs.
+
+    ``releases`` names the tables of the data folder that the report appends, in
+    any number; a name with a slash is the path of a Parquet table elsewhere,
+    such as converted workbooks.  The outreach jobs read the first one.
+    """
 
+    releases: tuple = ("filings", "later_filings")
     soc_targets: tuple = SOC_TARGETS
     job_title_keywords: tuple = JOB_TITLE_KEYWORDS
     target_states: tuple = TARGET_STATES
@@ -143,9 +169,26 @@ class Settings:
     yearly_override: float | None = REPORT_YEARLY_OVERRIDE
     unit_cutoffs: dict = field(default_factory=lambda: dict(UNIT_CUTOFFS))
     contact_columns: tuple = CONTACT_COLUMNS
+    searches: tuple = SEARCHES
     top_n_labels: int = 40
     top_n_occupations: int = 30
     min_group_rows: int = 50
     min_extreme_rows: int = 500
     extremes: int = 10
     quantile_step: float = 0.10
+
+
+def load_settings(path: str) -> Settings:
+    """Settings from a JSON object; fields it leaves out keep their defaults."""
+    with open(path, encoding="utf-8") as file:
+        given = json.load(file)
+    known = {f.name for f in fields(Settings)}
+    if unknown := sorted(set(given) - known):
+        raise ValueError(f"unknown settings {unknown}; known are {sorted(known)}")
+    if "searches" in given:
+        given["searches"] = [Search(**{name: _frozen(value) for name, value in search.items()}) for search in given["searches"]]
+    return Settings(**{name: _frozen(value) for name, value in given.items()})
+
+
+def _frozen(value):
+    return tuple(value) if isinstance(value, list) else value

@@ -20,6 +20,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_release(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A release by table name, or by path if the name has a slash, with standard column names."""
+    return standardize_columns(spark.read.parquet(name) if "/" in name else read_table(spark, data_dir, name))
+
+
 def read_parquet_nanos(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read Parquet whose ``columns`` hold nanosecond timestamps (as pandas writes them).
 
@@ -56,11 +61,21 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_trigge
     return reader.option("pathGlobFilter", leaf).parquet(parent)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The path and its file system, on any storage that Hadoop supports."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
-    """Whether a path on any Hadoop-supported storage is a folder."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether a path is a folder."""
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 

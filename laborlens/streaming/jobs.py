@@ -136,7 +136,6 @@ def stream_convert_workbooks(files: DataFrame, out_path: str, checkpoint: str, c
 
     def convert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        workbooks.limit_file_batches(spark)
         staging = f"{out_path}/_staging/batch={batch_id}"
         workbooks.decode_workbooks(batch, columns).write.mode("overwrite").parquet(staging)
         decoded = spark.read.parquet(staging)

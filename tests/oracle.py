@@ -32,6 +32,8 @@ def norm(v):
         if math.isnan(f):
             return None
         return float(f"{f:.9g}")
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None).isoformat()
     return v
