@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from laborlens.functions.rounding import thousands
 from laborlens.functions.text import decimal_value, nonblank, upper_state
 from laborlens.operators.joins import attach_row, join_group_table
+from laborlens.session import run_dir
+from laborlens.sources.tables import write_and_read
 
 
 def quantile_grid(step: float = 0.10) -> list[tuple[int, float]]:
@@ -164,12 +166,12 @@ def box_stats(df: DataFrame, value_col: str, by=None) -> DataFrame:
     """Quartiles, 1.5 IQR fences, whiskers and outlier counts per group.
 
     A whisker is the furthest value within its fence, never inside the box.
-    Both passes run over per-group value counts: exact quartiles,
-    then (after a broadcast join of the per-group fences) the whisker extremes
-    and outlier counts.
+    Both passes run over per-group value counts, which are written once: exact
+    quartiles, then (after a broadcast join of the per-group fences) the whisker
+    extremes and outlier counts.
     """
     df, keys, out_keys = _grouped(df, by)
-    counts = value_counts(df, value_col, keys)
+    counts = write_and_read(df.sparkSession, value_counts(df, value_col, keys), run_dir(df.sparkSession, "value_counts"))
     v = F.col(value_col)
     quart = exact_quantiles(counts, value_col, [0.25, 0.5, 0.75], keys).select(
         *keys, F.col("_n").alias("n"),

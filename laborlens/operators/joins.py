@@ -21,12 +21,12 @@ NO_GROUP = "_group"
 def attach_row(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row table to every row, as a scalar subquery (no join).
 
-    The row is packed into one struct, so Spark computes it once.  An empty
-    table gives NULL values.
+    The row is packed into one struct, so the plan holds the subquery once however
+    many columns it has.  An empty table gives NULL values.
     """
     cols = list(one_row.columns)
-    packed = one_row.select(F.struct(*cols).alias("_row")).scalar()
-    return rows.withColumns({c: packed[c] for c in cols})
+    packed = rows.withColumn("_row", one_row.select(F.struct(*cols).alias("_row")).scalar())
+    return packed.withColumns({c: F.col("_row")[c] for c in cols}).drop("_row")
 
 
 def join_group_table(rows: DataFrame, groups: DataFrame, keys, how: str = "inner") -> DataFrame:
