@@ -27,8 +27,6 @@ from laborlens.llm.tables import pick, read_table, stored
 
 CAPACITY = 1024
 END_ID = 2
-#: Tokens by which an exchange must fill the fuller sequence.
-LEAST_GAIN = 16
 
 #: How byte-level BPE vocabularies of this family split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -178,8 +176,8 @@ def exchange(donor: Pattern, taker: Pattern, capacity: int) -> tuple[Pattern, Pa
     return tuple(sorted([*left, *back], reverse=True)), tuple(sorted([*right, x], reverse=True))
 
 
-def improve(patterns: Counter[Pattern], capacity: int, least_gain: int = LEAST_GAIN) -> Counter[Pattern]:
-    """Exchange pieces between underfull sequences until no exchange gains ``least_gain`` tokens.
+def improve(patterns: Counter[Pattern], capacity: int) -> Counter[Pattern]:
+    """Exchange pieces between underfull sequences until none fills the fuller one any more.
 
     The emptiest sequence that can give makes a fuller one fuller still, which
     raises the sum of squared fills, so the search ends.  It also ends once no
@@ -192,7 +190,7 @@ def improve(patterns: Counter[Pattern], capacity: int, least_gain: int = LEAST_G
         for i, donor in enumerate(underfull):
             takers = [(exchange(donor, p, capacity), p) for p in underfull[i + (patterns[donor] < 2) :]]
             gain, after, taker = max(((sum(a[1]) - sum(p), a, p) for a, p in takers if a), default=(0, None, None))
-            if gain >= least_gain:
+            if gain:
                 break
         else:
             break
