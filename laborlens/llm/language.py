@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from laborlens.llm.fingerprints import Words, running_sum, slices, stretch_hashes, words
 from laborlens.llm.tables import keep_rows, pick, read_table
 
-#: Labelled documents, and characters in each at most, that a model is fitted on.
+#: Labelled documents that a model is fitted on, and how many characters of each, at most.
 SAMPLE_ROWS = 1200
 SAMPLE_CHARS = 20_000
 UNKNOWN = "und"
@@ -148,10 +148,13 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS, seed: int = 7)
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", rows: int = SAMPLE_ROWS) -> Model:
     """Fit a model on at most ``rows`` labelled documents, about as many of each language.
 
-    Only rows with a language and 1 to ``SAMPLE_CHARS`` characters are drawn, in
-    the order of a hash of their keys.
+    Rows with a language and a text are drawn in the order of a hash of their keys.
+    A text longer than ``SAMPLE_CHARS`` gives a stretch of that length, from a place
+    that the hash picks.
     """
-    labelled = pick(docs, doc_id=key, text=text, lang=lang).where(F.col("lang").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
+    labelled = pick(docs, doc_id=key, text=text, lang=lang).where(F.col("lang").isNotNull() & (F.length("text") > 0))
+    place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int")
+    labelled = labelled.withColumn("text", F.substring(F.col("text"), place + 1, F.lit(SAMPLE_CHARS)))
     shares = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("n")))
     turn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) * F.col("n")
     drawn = labelled.select("doc_id", "lang").join(shares, "lang").orderBy(turn, "doc_id").limit(rows).select("doc_id")

@@ -44,3 +44,12 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string")
     assert language.identify_languages(docs, language.learn_languages(docs)).collect() == []
     assert language.keep_known_languages(docs).columns == docs.columns
+
+
+def test_a_language_found_only_in_long_documents_is_learned(spark):
+    # Made-up words for two languages.
+    docs = [(i, "mala kato beru " * 30, "short") for i in range(30)] + [(100 + i, "xyrq wzzt qvvk " * 3000, "long") for i in range(5)]
+    model = language.learn_languages(spark.createDataFrame(docs, "doc_id long, text string, lang string"))
+    assert model.languages == ["long", "short"]
+    found = language.identify_languages(spark.createDataFrame([(1, "wzzt qvvk xyrq wzzt")], "doc_id long, text string"), model)
+    assert found.first().lang_pred == "long"
