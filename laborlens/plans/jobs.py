@@ -18,7 +18,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.functions.dates import parse_date_text
-from laborlens.operators import approx, cases, cleaning, contacts, distributions, frequencies, occupations, outreach, selection, wage_estimates
+from laborlens.operators import (
+    approx,
+    cases,
+    cleaning,
+    contacts,
+    distributions,
+    frequencies,
+    occupations,
+    outreach,
+    prospects,
+    release_checks,
+    selection,
+    wage_estimates,
+    wage_repairs,
+)
 from laborlens.plans import report
 from laborlens.plans.ingest import landing, open_store
 from laborlens.session import run_dir
@@ -231,6 +245,12 @@ def new_outreach_contacts(spark: SparkSession, data_dir: str, settings: Settings
     return written
 
 
+def transfer_prospects(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Employers by their chance of filing a data-position transfer in the release after the first."""
+    first, later = filings(spark, data_dir, settings), later_filings(spark, data_dir, settings)
+    return prospects.transfer_prospects(first, later, settings.soc_targets, settings.job_title_keywords)
+
+
 def suggest_title_keywords(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Phrases that could extend the job-title keywords, with the rows each would add and how many fit."""
     return selection.suggest_keywords(releases(spark, data_dir, settings), settings.soc_targets, settings.job_title_keywords)
@@ -399,6 +419,26 @@ def estimate_missing_wages(spark: SparkSession, data_dir: str, settings: Setting
     return wage_estimates.estimate_wages(cleaned(spark, data_dir, settings), run_dir(spark, "estimate_missing_wages"), WAGE)
 
 
+def repair_pay_units(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Wages that the report loses or distorts because of a wrong or missing pay unit, before and after repair.
+
+    All filings, repaired wages included, are written under ``filings`` in the
+    run's folder, a release for the other jobs.
+    """
+    base = run_dir(spark, "repair_pay_units")
+    medians = write_and_read(spark, occupation_medians(spark, data_dir, settings), f"{base}/medians")
+    repaired = wage_repairs.repair_units(releases(spark, data_dir, settings), medians, settings.yearly_override, settings.unit_cutoffs)
+    repaired = write_and_read(spark, repaired, f"{base}/repaired")
+    wage_repairs.as_filings(repaired).write.mode("error").parquet(f"{base}/filings")
+    columns = ["CASE_NUMBER", "SOC_TITLE", cleaning.AMOUNT_COLUMN, cleaning.UNIT_COLUMN, "before", "unit", "after"]
+    return repaired.where("needs_repair").select(*columns)
+
+
+def cohort_standouts(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Employers and states that stand out in data positions and transfers against all other filings."""
+    return release_checks.cohort_standouts(cleaned(spark, data_dir, settings), settings.soc_targets, settings.job_title_keywords)
+
+
 def cohort_report(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """The whole cohort report: write the cleaned table once, then every report table from it.
 
@@ -442,6 +482,16 @@ def release_changes(spark: SparkSession, data_dir: str, settings: Settings = SET
     return cases.release_changes(filings(spark, data_dir, settings), later_filings(spark, data_dir, settings))
 
 
+def release_drift(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """Which columns the second release fills differently than the first."""
+    return release_checks.release_drift(filings(spark, data_dir, settings), later_filings(spark, data_dir, settings))
+
+
+def withdrawn_refilings(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
+    """For each withdrawn case the nearest case for the same job that was not withdrawn."""
+    return release_checks.withdrawn_refilings(releases(spark, data_dir, settings))
+
+
 def processing_times(spark: SparkSession, data_dir: str, settings: Settings = SETTINGS) -> DataFrame:
     """Days from receipt to decision per month of receipt and visa class."""
     return cases.processing_times(releases(spark, data_dir, settings))

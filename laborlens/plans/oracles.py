@@ -523,6 +523,74 @@ def _count_field(c: str) -> str:
 
 COUNT_FIELD_SUMMARY_SQL = f"WITH {CLEAN_CTE} " + " UNION ALL ".join(_count_field(c) for c in INTEGER_FIELDS)
 
+REPAIR_PAY_UNITS_SQL = (
+    f"WITH {CLEAN_CTE}, med AS (SELECT {nonblank('SOC_TITLE')} AS title, quantile_cont(OFFERED_WAGE_ANNUAL_USD, 0.5) AS m FROM clean "
+    "WHERE OFFERED_WAGE_ANNUAL_USD IS NOT NULL GROUP BY title HAVING count(*) >= 50 AND title IS NOT NULL AND m > 0), "
+    f"r AS (SELECT row_number() OVER () AS id, *, {amount('WAGE_RATE_OF_PAY_FROM')} AS _a, {unit('WAGE_UNIT_OF_PAY')} AS _u FROM releases), "
+    f"w AS (SELECT r.*, m, CASE WHEN NOT {outlier('_a', '_u')} THEN {annual('_a', '_u')} END AS before "
+    f"FROM r JOIN med ON title = {nonblank('SOC_TITLE')} WHERE _a > 0), "
+    "bad AS (SELECT * FROM w WHERE before IS NULL OR before * 5 < m OR before > 5 * m), "
+    "u(name, factor) AS (VALUES " + ", ".join(f"({_q(k)}, {float(v)})" for k, v in ANNUAL_FACTORS.items()) + "), "
+    "best AS (SELECT *, _a * factor AS p FROM bad, u QUALIFY row_number() OVER (PARTITION BY id "
+    "ORDER BY greatest(_a * factor, m) / least(_a * factor, m), factor) = 1) "
+    "SELECT CASE_NUMBER, SOC_TITLE, WAGE_RATE_OF_PAY_FROM, WAGE_UNIT_OF_PAY, before, "
+    "CASE WHEN p * 5 >= m AND p <= 5 * m THEN name END AS unit, CASE WHEN p * 5 >= m AND p <= 5 * m THEN p END AS after FROM best"
+)
+
+
+def _drift(c: str) -> str:
+    value = f"strftime({c}, '%Y-%m-%d')" if c in DATE_COLUMNS else f"CASE WHEN {nonblank(c)} IS NOT NULL THEN {c} END"
+    return (
+        f"SELECT '{c}' AS column_name, any_value(1 - p0 / nullif(r0, 0)) AS before_missing, any_value(1 - p1 / nullif(r1, 0)) AS after_missing, "
+        "sum(CASE WHEN n0 = 0 THEN n1 ELSE 0 END) FILTER (WHERE v IS NOT NULL) / nullif(any_value(p1), 0) AS new_share, "
+        "sum(abs(n0 / nullif(p0, 0) - n1 / nullif(p1, 0))) FILTER (WHERE v IS NOT NULL) / 2 AS distance "
+        "FROM (SELECT *, sum(n0) OVER () AS r0, sum(n1) OVER () AS r1, sum(CASE WHEN v IS NOT NULL THEN n0 ELSE 0 END) OVER () AS p0, "
+        "sum(CASE WHEN v IS NOT NULL THEN n1 ELSE 0 END) OVER () AS p1 FROM "
+        f"(SELECT {value} AS v, count_if(_side = 0) AS n0, count_if(_side = 1) AS n1 FROM both_sides GROUP BY v))"
+    )
+
+
+RELEASE_DRIFT_SQL = (
+    "WITH both_sides AS (SELECT 0 AS _side, * FROM filings UNION ALL BY NAME SELECT 1 AS _side, * REPLACE ("
+    + ", ".join(f"{date_text(c)} AS {c}" for c in LATER_DATES)
+    + ") FROM later_filings) "
+    + " UNION ALL ".join(_drift(c) for c in (*FILING_COLUMNS, "WORKSITE_CITY"))
+)
+
+
+def _standout(cohort: str, inside: str, field: str) -> str:
+    return (
+        f"SELECT '{cohort}' AS cohort, '{field}' AS field, {nonblank(field)} AS value, count_if({inside}) AS a, count_if(NOT ({inside})) AS b "
+        f"FROM clean WHERE {nonblank(field)} IS NOT NULL GROUP BY value"
+    )
+
+
+COHORT_STANDOUTS_SQL = (
+    f"WITH {CLEAN_CTE}, c AS ("
+    + " UNION ALL ".join(
+        _standout(cohort, inside, field)
+        for cohort, inside in (("data_positions", POSITION), ("transfers", f"{POSITION} AND {TRANSFER}"))
+        for field in ("EMPLOYER_NAME", "EMPLOYER_STATE", "WORKSITE_STATE")
+    )
+    + "), t AS (SELECT *, sum(a) OVER k AS n, sum(b) OVER k AS m FROM c WINDOW k AS (PARTITION BY cohort, field)), "
+    "s AS (SELECT *, (a + b) / (n + m) AS e FROM t WHERE a > 0) "
+    "SELECT cohort, field, value, a::BIGINT AS cohort_rows, b::BIGINT AS other_rows, a / n AS cohort_share, b / nullif(m, 0) AS other_share, "
+    "round(CASE WHEN a / n < b / nullif(m, 0) THEN -2 ELSE 2 END * (a * ln(a / (n * e)) + CASE WHEN b > 0 THEN b * ln(b / (m * e)) ELSE 0 END "
+    "+ CASE WHEN n > a THEN (n - a) * ln((n - a) / (n * (1 - e))) ELSE 0 END "
+    "+ CASE WHEN m > b THEN (m - b) * ln((m - b) / (m * (1 - e))) ELSE 0 END), 2) AS score FROM s"
+)
+WITHDRAWN_REFILINGS_SQL = (
+    f"WITH {RELEASES_CTE}, k AS (SELECT CASE_NUMBER, CAST(min(RECEIVED_DATE) AS DATE) AS day, "
+    f"coalesce(bool_or({folded('CASE_STATUS')} IN ('withdrawn', 'certified - withdrawn')), false) AS gone FROM releases GROUP BY 1), "
+    f"j AS (SELECT DISTINCT CASE_NUMBER, {folded('EMPLOYER_NAME')} AS e, {folded('JOB_TITLE')} AS t, upper({nonblank('WORKSITE_STATE')}) AS s "
+    "FROM releases), jk AS (SELECT * FROM j JOIN k USING (CASE_NUMBER)), "
+    "p AS (SELECT a.CASE_NUMBER, b.CASE_NUMBER AS other_case, date_diff('day', a.day, b.day) AS days_apart "
+    "FROM jk a JOIN jk b USING (e, t, s) WHERE a.gone AND NOT b.gone), "
+    "best AS (SELECT * FROM p WHERE days_apart IS NOT NULL QUALIFY row_number() OVER (PARTITION BY CASE_NUMBER "
+    "ORDER BY abs(days_apart), days_apart DESC, other_case) = 1) "
+    "SELECT CASE_NUMBER, other_case, days_apart FROM k LEFT JOIN best USING (CASE_NUMBER) WHERE gone"
+)
+
 
 def oracle_queries() -> dict[str, str]:
     """Query name -> DuckDB SQL over views named after the tables."""
@@ -585,6 +653,10 @@ def oracle_queries() -> dict[str, str]:
         "outreach_call_sheet": OUTREACH_CALL_SHEET_SQL,
         "new_outreach_contacts": NEW_OUTREACH_CONTACTS_SQL,
         "count_field_summary": COUNT_FIELD_SUMMARY_SQL,
+        "repair_pay_units": REPAIR_PAY_UNITS_SQL,
+        "release_drift": RELEASE_DRIFT_SQL,
+        "cohort_standouts": COHORT_STANDOUTS_SQL,
+        "withdrawn_refilings": WITHDRAWN_REFILINGS_SQL,
         "stream_monthly_cases": STREAM_MONTHLY_CASES_SQL,
         "stream_contact_list": CONTACT_LIST_TRANSFERS_SQL,
         "stream_top_employers": STREAM_TOP_EMPLOYERS_SQL,

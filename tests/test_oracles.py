@@ -25,7 +25,7 @@ def test_job_matches_sql(spark, medium_dir, medium_con, name):
     assert ok, message
 
 
-@pytest.mark.parametrize("name", ["clean_filings", "top_employers", "monthly_cases", "occupation_medians", "contact_list_with_worksites"])
+@pytest.mark.parametrize("name", ["clean_filings", "top_employers", "monthly_cases", "occupation_medians", "contact_list_with_worksites", "release_changes", "repair_pay_units", "withdrawn_refilings", "cohort_standouts"])
 def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     ok, message = compare(_job(name)(spark, odd), duck(odd), QUERIES[name])

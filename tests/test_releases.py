@@ -5,9 +5,10 @@ from __future__ import annotations
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from laborlens.functions.text import INTEGER_TEXT
-from laborlens.operators import cases, selection
+from laborlens.operators import cases, cleaning, release_checks, selection, wage_repairs
 from laborlens.plans import ingest, jobs
 from laborlens.settings import COHORTS, Settings
 
@@ -88,3 +89,31 @@ def test_processing_times_add_up(spark, medium_dir):
     total = sum(r.decided_rows + r.undecided_rows + r.impossible_rows for r in rows)
     assert total == jobs.releases(spark, medium_dir).where("RECEIVED_DATE is not null").count()
     assert any(r.undecided_rows for r in rows) and any(r.impossible_rows for r in rows)
+
+
+def test_repaired_wages_serve_as_a_release(spark, small_dir):
+    filings = jobs.filings(spark, small_dir)
+    medians = jobs.occupation_medians(spark, small_dir, Settings(min_group_rows=5))
+    repaired = wage_repairs.repair_units(jobs.releases(spark, small_dir), medians, 50_000).cache()
+    assert repaired.count() == jobs.releases(spark, small_dir).count()
+    mended = {r.CASE_NUMBER: r.after for r in repaired.where("after is not null").collect()}
+    assert mended
+    clean = cleaning.clean_filings(wage_repairs.as_filings(repaired), 50_000)
+    wages = clean.where(F.col("CASE_NUMBER").isin(*mended)).groupBy("CASE_NUMBER").agg(F.collect_set("OFFERED_WAGE_ANNUAL_USD").alias("w"))
+    assert all(mended[r.CASE_NUMBER] in r.w for r in wages.collect())
+    again = wage_repairs.repair_units(wage_repairs.as_filings(repaired), medians, 50_000)
+    assert again.where("after is not null").count() == 0
+    assert set(filings.columns) <= set(clean.columns)
+
+
+def test_drift_is_symmetric_and_ignores_repeats(spark, small_dir):
+    first, second = jobs.filings(spark, small_dir), jobs.later_filings(spark, small_dir)
+    there = {r.column_name: r for r in release_checks.release_drift(first, second).collect()}
+    back = {r.column_name: r for r in release_checks.release_drift(second.union(second), first.union(first)).collect()}
+    assert there.keys() == back.keys()
+    for name, row in there.items():
+        assert row.distance == pytest.approx(back[name].distance)
+        assert (row.before_missing, row.after_missing) == pytest.approx((back[name].after_missing, back[name].before_missing))
+    assert there["ORIGINAL_CERT_DATE"].after_missing == 1 and there["ORIGINAL_CERT_DATE"].distance is None
+    same = release_checks.release_drift(first, first).where("distance > 1e-9 or new_share > 0")
+    assert same.count() == 0
