@@ -1,8 +1,9 @@
 """Find benchmark items inside documents by greedy string tiling.
 
 Word runs shared with an item are found through rolling hashes of five words.
-For each document and item that share one, the longest common run of words is
-marked as a tile again and again, never overlapping earlier tiles.  How much of
+For each document and item that share one, running Karp-Rabin hashes of falling
+length find the longest common run of words, which is marked as a tile, again
+and again, never overlapping earlier tiles.  How much of
 the item the tiles cover does not depend on their order, so shuffled passages are
 caught as well as verbatim ones.
 
@@ -11,6 +12,7 @@ The benchmark is scanned in blocks of bounded size, each against all documents.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.llm.fingerprints import NOT_ALPHANUMERIC, shingles, slices, words
+from laborlens.llm.fingerprints import NOT_ALPHANUMERIC, powers, shingles, slices, words
 from laborlens.llm.tables import pick, read_table, stored
 
 #: Words in the shortest tile.
@@ -34,13 +36,12 @@ RESULT = "doc_id long, item_id long, item_words int, matched_words int, coverage
 
 
 class Block(NamedTuple):
-    """Benchmark items, and the place of every five-word run in them, ordered by its hash."""
+    """Benchmark items, and the item of every five-word run, ordered by its hash."""
 
     ids: list[int | None]
     words: list[np.ndarray]
     seeds: np.ndarray
     items: np.ndarray
-    places: np.ndarray
     present: np.ndarray
 
 
@@ -70,36 +71,58 @@ def index_items(ids: list[int | None], texts: list[str]) -> Block:
     present = np.zeros(1 << max(16, (len(seeds) * 32).bit_length()), bool)
     present[seeds & np.uint64(len(present) - 1)] = True
     items = np.repeat(np.arange(len(ids)), [len(run) for run in runs])
-    places = np.concatenate([np.arange(len(run)) for run in runs])
-    return Block(ids, hashed, seeds[order], items[order], places[order], present)
+    return Block(ids, hashed, seeds[order], items[order], present)
 
 
-def tile(document: np.ndarray, item: np.ndarray, seeds: list[tuple[int, int]], least: int = LEAST_TILE) -> list[Tile]:
+def window_hashes(hashes: np.ndarray, free: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the runs of ``size`` words that are all free, and their Karp-Rabin hashes.
+
+    A running sum gives each hash from the one before it, whatever the size.
+    """
+    up, down = powers(len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:-1], dtype=np.uint64)))
+    taken = np.concatenate(([0], np.cumsum(~free)))
+    at = np.flatnonzero(taken[size:] == taken[:-size])
+    return at, (sums[at + size] - sums[at]) * down[at]
+
+
+def tile(document: np.ndarray, item: np.ndarray, least: int = LEAST_TILE) -> list[Tile]:
     """Greedy string tiling: the longest common run of unmarked words first, until none has ``least`` words.
 
-    ``seeds`` are all places (in the document, in the item) where ``least`` equal
-    words begin.  Of equally long runs the first in the document is marked first.
+    Match lengths fall from one round to the next; each is found by halving, since
+    a common run holds all shorter ones.  Memory grows with the words on both
+    sides, however often they repeat.  Of equally long runs the first in the
+    document is marked first.
     """
     tiles: list[Tile] = []
     doc_free, item_free = np.ones(len(document), bool), np.ones(len(item), bool)
-    while seeds:
-        runs: list[Tile] = []
-        reach: dict[int, int] = {}
-        for d, i in sorted(seeds):
-            if reach.get(d - i, -1) > d:
+    longest = min(len(document), len(item))
+    while longest >= least:
+        low, high = least - 1, longest
+        while low < high:
+            size = (low + high + 1) // 2
+            common = np.isin(window_hashes(document, doc_free, size)[1], window_hashes(item, item_free, size)[1]).any()
+            low, high = (size, high) if common else (low, size - 1)
+        longest = low
+        if longest < least:
+            break
+        waiting: dict[int, deque[int]] = {}
+        for i, value in zip(*(values.tolist() for values in window_hashes(item, item_free, longest))):
+            waiting.setdefault(value, deque()).append(i)
+        places, hashes = window_hashes(document, doc_free, longest)
+        marked, end = len(tiles), 0
+        for k in np.flatnonzero(np.isin(hashes, np.fromiter(waiting, np.uint64, len(waiting)))).tolist():
+            d, partners = int(places[k]), waiting[int(hashes[k])]
+            if d < end:
                 continue
-            n = min(len(document) - d, len(item) - i)
-            same = (document[d : d + n] == item[i : i + n]) & doc_free[d : d + n] & item_free[i : i + n]
-            length = n if same.all() else int(np.argmin(same))
-            if length >= least:
-                runs.append((d, i, length))
-                reach[d - i] = d + length
-        longest = max((run[2] for run in runs), default=0)
-        for d, i, n in runs:
-            if n == longest and doc_free[d : d + n].all() and item_free[i : i + n].all():
-                tiles.append((d, i, n))
-                doc_free[d : d + n] = item_free[i : i + n] = False
-        seeds = [(d, i) for d, i in seeds if doc_free[d : d + least].all() and item_free[i : i + least].all()]
+            while partners and not item_free[partners[0] : partners[0] + longest].all():
+                partners.popleft()
+            if partners and (document[d : d + longest] == item[partners[0] : partners[0] + longest]).all():
+                i, end = partners[0], d + longest
+                tiles.append((d, i, longest))
+                doc_free[d:end] = item_free[i : i + longest] = False
+        if len(tiles) == marked:
+            longest -= 1
     return sorted(tiles)
 
 
@@ -118,14 +141,13 @@ def _scan(docs: DataFrame, block: Block, coverage: float) -> DataFrame:
                 last = np.searchsorted(block.seeds, runs[at], "right")
                 rows = np.searchsorted(found.rows, at, "right") - 1
                 inside = (last > first) & (at + LEAST_TILE <= found.rows[np.minimum(rows + 1, len(found.rows) - 1)])
-                shared: dict[tuple[int, int], list[tuple[int, int]]] = {}
-                for row, place, low, high in zip(rows[inside], at[inside], first[inside], last[inside]):
-                    for k in range(low, high):
-                        shared.setdefault((int(row), int(block.items[k])), []).append((int(place - found.rows[row]), int(block.places[k])))
+                # A seed that a document repeats counts once, and so do its places in one item.
+                seeds = np.unique(np.stack([rows[inside], first[inside], last[inside]], axis=1), axis=0)
+                pairs = {(row, item) for row, low, high in seeds.tolist() for item in np.unique(block.items[low:high]).tolist()}
                 results = []
-                for (row, item), seeds in shared.items():
+                for row, item in sorted(pairs):
                     wording = block.words[item]
-                    tiles = tile(found.hashes[found.rows[row] : found.rows[row + 1]], wording, seeds)
+                    tiles = tile(found.hashes[found.rows[row] : found.rows[row + 1]], wording)
                     matched = sum(n for _, _, n in tiles)
                     if matched >= coverage * len(wording):
                         parts = [dict(zip(("doc_word", "item_word", "words"), t)) for t in tiles]

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from laborlens.llm.decontamination import drop_leaking, find_leaks
+import numpy as np
+
+from laborlens.llm.decontamination import drop_leaking, find_leaks, tile
 
 ITEM = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron"
 
@@ -50,3 +52,41 @@ def test_empty_tables(spark):
     docs, benchmark = _tables(spark)
     assert find_leaks(docs.limit(0), benchmark).collect() == []
     assert find_leaks(docs, benchmark.limit(0)).collect() == []
+
+
+def _plain_tiles(document: list[int], item: list[int], least: int) -> list[tuple[int, int, int]]:
+    """Mark the longest common run of unmarked words, one at a time, by trying every pair of places."""
+    document, item, tiles = list(document), list(item), []
+    while True:
+        best = (least - 1, 0, 0)
+        for d in range(len(document)):
+            for i in range(len(item)):
+                n = 0
+                while d + n < len(document) and i + n < len(item) and document[d + n] == item[i + n]:
+                    n += 1
+                best = max(best, (n, -d, -i))
+        n, d, i = best[0], -best[1], -best[2]
+        if n < least:
+            return sorted(tiles)
+        tiles.append((d, i, n))
+        # Marked words equal nothing any more, not even each other.
+        document[d : d + n] = [-2 * len(tiles)] * n
+        item[i : i + n] = [-2 * len(tiles) - 1] * n
+
+
+def test_tiles_equal_trying_every_pair():
+    rng = random.Random(6)
+    for _ in range(300):
+        words = rng.choice([1, 2, 3, 12])
+        document, item = ([rng.randrange(words) for _ in range(rng.randint(0, 40))] for _ in range(2))
+        if rng.random() < 0.5:
+            document[5:5] = item[3:15]
+        hashed = [np.array(values, np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(7) for values in (document, item)]
+        assert tile(*hashed, least=3) == _plain_tiles(document, item, 3)
+
+
+def test_one_word_repeated_all_over(spark):
+    docs = spark.createDataFrame([(1, "again " * 200_000), (2, "again " * 300)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "again " * 400), (2, "once again")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.matched_words for r in find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1): 400}
