@@ -203,13 +203,16 @@ def remove_shared_lines(docs: DataFrame, key: str = "doc_id", text: str = "text"
     removed = blocks.groupBy("doc_id").agg(
         F.collect_set(F.struct("first_line", "end_line")).alias("blocks"), F.array_sort(F.collect_set("earlier_id")).alias("earlier_ids")
     )
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("blocks", lambda block: (block["first_line"] <= i) & (i < block["end_line"])))
-    return source.join(removed, "doc_id", "left").select(
+    # Lines are split below the join, so that the steps above it look them up instead of splitting again.
+    split = source.select("doc_id", F.split("text", "\n").alias("lines")).join(removed, "doc_id", "left")
+    gone = F.array_distinct(F.flatten(F.transform("blocks", lambda block: F.sequence(block["first_line"], block["end_line"] - 1))))
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
+    kept = F.when(F.col("blocks").isNull(), F.col("lines")).otherwise(F.transform(left, lambda i: F.get("lines", i)))
+    return split.select(
         "doc_id",
-        F.when(F.col("blocks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.when(F.col("blocks").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).alias("n_removed"),
+        F.array_join(kept, "\n").alias("text"),
+        F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
+        F.when(F.col("blocks").isNull(), 0).otherwise(F.size(F.array_intersect(gone, F.sequence(F.lit(0), F.size("lines") - 1)))).alias("n_removed"),
         F.coalesce("earlier_ids", F.expr("cast(array() as array<bigint>)")).alias("earlier_ids"),
     )
 

@@ -74,3 +74,13 @@ def test_documents(spark):
 
 def test_empty_table(spark):
     assert remove_shared_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_many_deleted_passages_in_one_text(spark):
+    """Made-up texts in which shared and own lines alternate 30,000 times."""
+    shared = [f"shared line number {i} here" for i in range(30_000)]
+    mixed = [line for i, text in enumerate(shared) for line in (text, f"own line {i}")]
+    docs = spark.createDataFrame([(1, "\n".join(shared)), (2, "\n".join(mixed))], "doc_id long, text string")
+    rows = {r.doc_id: r for r in remove_shared_lines(docs).collect()}
+    assert (rows[1].n_removed, rows[2].n_removed, rows[2].n_lines) == (0, 30_000, 60_000)
+    assert rows[2].text == "\n".join(mixed[1::2])
