@@ -103,8 +103,28 @@ def forward_backward(scores: np.ndarray, transitions: np.ndarray, starts: np.nda
     moves = np.exp(transitions)
     ahead = forward(emissions, moves, starts)
     behind = forward(emissions[::-1], moves.T, np.append(starts[1:], True)[::-1])[::-1]
-    joint = ahead * behind / emissions
-    return joint / joint.sum(1, keepdims=True), ahead, behind
+    joint = ahead * behind
+    joint /= emissions
+    joint /= joint.sum(1, keepdims=True)
+    return joint, ahead, behind
+
+
+def word_sequence(texts: list[str]) -> tuple[np.ndarray, list[int], bytes]:
+    """The hashes of all words in order, the number of words of each text, and every distinct word spelled out once.
+
+    One text is hashed at a time, so memory follows the words that differ rather than the length of all texts.
+    """
+    hashes, sizes, spelled = [], [], {}
+    for text in texts:
+        content = np.frombuffer(text.encode(), np.uint8)
+        found = words(content, np.array([0, len(content)]), NOT_LETTER)
+        hashes.append(found.hashes)
+        sizes.append(len(found.hashes))
+        distinct, first = np.unique(found.hashes, return_index=True)
+        for value, i in zip(distinct.tolist(), first.tolist()):
+            if value not in spelled:
+                spelled[value] = content[found.starts[i] : found.ends[i]].tobytes()
+    return np.concatenate([np.zeros(0, np.uint64), *hashes]), sizes, b" ".join(spelled.values())
 
 
 def fit(texts: list[str], labels: list[str], steps: int = STEPS, seed: int = 7) -> Model:
@@ -112,15 +132,17 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS, seed: int = 7)
     languages = sorted(set(labels))
     k = len(languages)
     model = Model(languages, np.zeros((FEATURES, k)), np.zeros((k, k)))
-    raw = [text.encode() for text in texts]
-    content = np.frombuffer(b"".join(raw), np.uint8)
-    found = words(content, np.cumsum([0, *map(len, raw)]), NOT_LETTER)
-    if k < 2 or not len(found.hashes):
+    hashes, sizes, spelled = word_sequence(texts)
+    if k < 2 or not len(hashes):
         return model
-    feature, owner, word = features(content, found)
-    label = np.repeat([languages.index(name) for name in labels], np.diff(found.rows))
+    content = np.frombuffer(spelled, np.uint8)
+    distinct = words(content, np.array([0, len(content)]), NOT_LETTER)
+    feature, owner, _ = features(content, distinct)
+    word = np.searchsorted(np.sort(distinct.hashes), hashes)
+    label = np.repeat([languages.index(name) for name in labels], sizes)
+    bounds = np.cumsum([0, *sizes])
     rng = np.random.default_rng(seed)
-    cuts = np.unique(np.append(found.rows[:-1], np.cumsum(rng.integers(*STRETCH, len(word) // STRETCH[0]))))
+    cuts = np.unique(np.append(bounds[:-1], np.cumsum(rng.integers(*STRETCH, len(word) // STRETCH[0]))))
     parts = np.split(np.arange(len(word)), cuts[(cuts > 0) & (cuts < len(word))])
     order = np.concatenate([parts[i] for i in rng.permutation(len(parts))])
     word, label = word[order], label[order]
@@ -134,10 +156,14 @@ def fit(texts: list[str], labels: list[str], steps: int = STEPS, seed: int = 7)
     for _ in range(steps):
         scores = word_scores(model.weights, feature, owner, distinct)[word]
         chance, ahead, behind = forward_backward(scores, model.transitions, starts)
-        miss = np.stack([np.bincount(word, column, distinct) for column in (gold - chance).T], axis=1)
+        chance -= gold
+        miss = -np.stack([np.bincount(word, column, distinct) for column in chance.T], axis=1)
         moves = np.exp(model.transitions)
-        total = np.einsum("ni,ij,nj->n", ahead[inner - 1], moves, behind[inner])
-        expected = (ahead[inner - 1] / total[:, None]).T @ behind[inner] * moves
+        before, after = ahead[inner - 1], behind[inner]
+        del scores, chance, ahead, behind
+        before /= np.einsum("ni,ij,nj->n", before, moves, after)[:, None]
+        expected = before.T @ after * moves
+        del before, after
         up = np.stack([np.bincount(feature, column[owner], FEATURES) for column in miss.T], axis=1) / n - 1e-7 * model.weights
         for values, slope, square in zip(model[1:], (up, (gold_moves - expected) / n), squares):
             square += slope**2
