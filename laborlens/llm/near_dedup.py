@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlens.llm.fingerprints import mix, powers, shingles, slices, words
@@ -131,43 +131,44 @@ def verified(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(left, "src").join(right, "dst").select("src", "dst", "left", "right").mapInArrow(run, "src long, dst long")
 
 
-def differences(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """How each document ``id`` of the pairs (id, hub) differs from its hub.
-
-    Returns id, hub, d (shingles in one of the two sets only) and parts, the first of these: what the
-    hub lacks before what the document lacks.  Two sets that are similar enough, not both to the
-    hub, have a difference in common, and the first common one is always among the parts of both.
-    """
+def differences(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """How each document ``id`` of the pairs (id, hub) differs from its hub: the shingles that only one of the two has."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, parts = [], []
+            parts = []
             for left, right in zip(batch.column("left"), batch.column("right")):
                 a, b = (np.frombuffer(side.as_buffer(), np.uint64) for side in (left, right))
-                found = np.concatenate((np.setdiff1d(a, b, assume_unique=True), np.setdiff1d(b, a, assume_unique=True)))
-                # A partner has at most 100 / similarity times as many shingles.
-                first = (100 - similarity) * len(a) // similarity + 1
-                sizes.append(len(found))
-                parts.append(found[:first].astype(np.int64))
-            columns = [pa.array(sizes, pa.int64()), pa.array(parts, pa.list_(pa.int64()))]
-            yield pa.record_batch([batch.column("id"), batch.column("hub"), *columns], names=["id", "hub", "d", "parts"])
+                parts.append(np.setxor1d(a, b, assume_unique=True).astype(np.int64))
+            yield pa.record_batch([batch.column("id"), batch.column("hub"), pa.array(parts, pa.list_(pa.int64()))], names=["id", "hub", "parts"])
 
     left = sets.select("id", F.col("hashes").alias("left"))
     right = sets.select(F.col("id").alias("hub"), F.col("hashes").alias("right"))
-    return pairs.join(left, "id").join(right, "hub").select("id", "hub", "left", "right").mapInArrow(run, "id long, hub long, d long, parts array<long>")
+    return pairs.join(left, "id").join(right, "hub").select("id", "hub", "left", "right").mapInArrow(run, "id long, hub long, parts array<long>")
 
 
 def alike_differences(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Candidates (id, other) among the members (hub, id, n, root) of different groups, by their differences from the hub."""
-    found = differences(members.select("id", "hub"), sets, similarity)
-    parts = members.join(found, ["id", "hub"]).select("hub", "id", "n", "root", "d", F.posexplode("parts").alias("place", "part"))
-    parts = parts.withColumn("rest", F.col("d") - F.col("place")).drop("place")
-    others = parts.select("hub", "part", *[F.col(name).alias(f"other_{name}") for name in ("id", "n", "root", "d", "rest")])
+    """Candidates (id, other) among the members (hub, id, n, root) of different groups, by their differences from the hub.
+
+    Two sets that are similar enough, not both to the hub, share most of their differences from it.  Each
+    looks for partners by its rarest differences only, as many as a partner may lack: the first common
+    one is always among them.  A difference that a large group shares comes last and brings few together.
+    """
+    found = stored(differences(members.select("id", "hub"), sets), "near_dedup")
+    parts = members.join(found, ["id", "hub"]).select("hub", "id", "n", "root", F.size("parts").alias("d"), F.explode("parts").alias("part"))
+    shared = parts.groupBy("hub", "part").agg(F.count("*").alias("owners"), F.min("root").alias("low"), F.max("root").alias("high"))
+    shared = shared.where("low < high").drop("low", "high")
+    # Differences that other groups have too, from this one on.
+    rest = F.row_number().over(Window.partitionBy("hub", "id").orderBy(F.desc("owners"), "part"))
+    keys = parts.join(shared, ["hub", "part"]).withColumn("rest", rest).drop("owners")
+    # A partner has at most 100 / similarity times as many shingles.
+    keys = stored(keys.where((F.col("d") - F.col("rest")) * similarity <= F.col("n") * (100 - similarity)), "near_dedup")
+    others = keys.select("hub", "part", *[F.col(name).alias(f"other_{name}") for name in ("id", "n", "root", "d", "rest")])
     # Differences that the two must share, from here on, for their union to be small enough.
     needed = (F.col("d") + F.col("other_d")) * (100 + similarity) - (F.col("n") + F.col("other_n")) * (100 - similarity)
     enough = F.least("rest", "other_rest") * 2 * (100 + similarity) >= needed
     close = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * similarity
-    pairs = parts.join(others, ["hub", "part"]).where((F.col("id") < F.col("other_id")) & (F.col("root") != F.col("other_root")) & close & enough)
+    pairs = keys.join(others, ["hub", "part"]).where((F.col("id") < F.col("other_id")) & (F.col("root") != F.col("other_root")) & close & enough)
     return pairs.select("id", F.col("other_id").alias("other"))
 
 

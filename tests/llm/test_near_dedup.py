@@ -115,3 +115,16 @@ def test_differences_find_every_link_beside_the_hub(spark):
     members = spark.createDataFrame([(0, i, len(values), i) for i, values in sets.items() if i], "hub long, id long, n long, root long")
     found = {(r.id, r.other) for r in alike_differences(members, table, 85).collect()}
     assert len(wanted) > 20 and wanted <= found
+
+
+def test_differences_that_a_large_group_shares_bring_few_together(spark):
+    rng = np.random.default_rng(4)
+    hub, passage = (rng.integers(0, 1 << 63, n, dtype=np.uint64) for n in (100, 30))
+    sets = {0: np.sort(hub)}
+    for i in range(1, 400):
+        sets[i] = np.sort(np.concatenate((hub[:70], passage, rng.integers(0, 1 << 63, 35, dtype=np.uint64))))
+    sets[400] = sets[7][:-1]
+    table = spark.createDataFrame([(i, bytearray(values.tobytes())) for i, values in sets.items()], "id long, hashes binary")
+    members = spark.createDataFrame([(0, i, len(values), i) for i, values in sets.items() if i], "hub long, id long, n long, root long")
+    found = {(r.id, r.other) for r in alike_differences(members, table, 80).collect()}
+    assert found == {(7, 400)}
