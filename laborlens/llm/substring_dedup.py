@@ -7,8 +7,10 @@ on nearby bytes only, so repeated text gives the same phrases wherever it stands
 and a phrase that an earlier document has settles all its strings at once.
 
 Phrases that only share their trigger, at the edges of a repeated passage, may
-have some strings in common.  Just those go through a second exchange with their
-bytes, and their strings are compared there.  Both exchanges first settle what repeats inside a
+have some strings in common.  Just those form the dictionary: a second exchange
+brings it together with its bytes, a suffix array puts its strings in order, those that
+are equal in order of the corpus, and strings that repeat an earlier one stand next to it.
+Both exchanges first settle what repeats inside a
 slice of text, so a frequent phrase reaches its partition once per slice.
 """
 
@@ -30,8 +32,10 @@ SLICE_BYTES = 2 << 20
 
 #: Open phrases of one trigger above which their strings are dealt out one by one, so that no task gets them all.
 CROWD = 100_000
-#: Strings hashed at once when open phrases are compared.
-STRINGS_AT_ONCE = 1_000_000
+#: Strings sorted at once when open phrases are compared.
+STRINGS_AT_ONCE = 500_000
+#: Text whose phrases are compared in one group, about.
+BUCKET_BYTES = 32 << 20
 
 #: Stretches of texts: where they start and how many strings start in them.  Those that still look for partners have
 #: their triggers, and the hashes (first exchange) or bytes (second) to compare.
@@ -152,6 +156,18 @@ def settle_phrases(table: pa.Table, crowd: int) -> pa.Table:
     return _finds([(REPEATED, *_places(known)), *[(state, docs[rows], starts[rows], counts[rows]) for state, rows in chosen]])
 
 
+def suffix_array(content: np.ndarray, starts: np.ndarray, docs: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes at ``starts`` by their first ``length`` bytes, equal ones by document.
+
+    Returns their order, and for each place in it whether these bytes differ from the neighbour's before.
+    """
+    suffixes = np.lib.stride_tricks.sliding_window_view(content, length)[starts].view(f"S{length}").ravel()
+    order = np.argsort(docs, kind="stable")
+    order = order[np.argsort(suffixes[order], kind="stable")]
+    suffixes = suffixes[order]
+    return order, np.concatenate(([True], suffixes[1:] != suffixes[:-1]))
+
+
 def settle_strings(table: pa.Table, length: int) -> pa.Table:
     """Find the strings of a bucket's open phrases that an earlier document has."""
     known = table.filter(table["phrases"].is_null())
@@ -171,10 +187,8 @@ def settle_strings(table: pa.Table, length: int) -> pa.Table:
         part = content[spread(begins[rows], sizes[rows])]
         n = counts[rows]
         at = spread(np.cumsum(sizes[rows]) - sizes[rows], n)
-        hashes = stretch_hashes(running_sum(part, fold_case=False), at, at + length)
         owner = np.repeat(docs[rows], n)
-        order = np.lexsort((owner, hashes))
-        fresh = np.concatenate(([True], hashes[order][1:] != hashes[order][:-1]))
+        order, fresh = suffix_array(part, at, owner, length)
         covered = np.zeros(len(order), bool)
         covered[order] = owner[order] > owner[order][np.maximum.accumulate(np.where(fresh, np.arange(len(order)), 0))]
         # Runs of covered strings; ``at`` jumps between phrases.
@@ -197,7 +211,8 @@ def with_repeats(docs: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> D
     They are in the REPEATED stretches of the columns phrases and strings.  The texts are
     exchanged once: both joins use the same partitions.
     """
-    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES + 1)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from laborlens.llm.substring_dedup import LENGTH, remove_repeats
+import numpy as np
+
+from laborlens.llm.substring_dedup import LENGTH, remove_repeats, suffix_array
 
 
 def _brute_force(texts):
@@ -54,3 +56,16 @@ def test_repeated_keys(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_suffix_array_orders_bytes_then_documents():
+    rng = np.random.default_rng(6)
+    content = rng.choice(np.array([0, 1, 97, 255], np.uint8), 4_000)
+    content[1_000:1_200] = content[3_000:3_200] = 0
+    starts = rng.permutation(len(content) - 6)
+    docs = rng.integers(-5, 5, len(starts))
+    order, fresh = suffix_array(content, starts, docs, 7)
+    suffixes = [(content[i : i + 7].tobytes(), int(doc)) for i, doc in zip(starts, docs)]
+    found = [suffixes[i] for i in order]
+    assert found == sorted(suffixes)
+    assert fresh.tolist() == [True] + [a[0] != b[0] for a, b in zip(found, found[1:])]
