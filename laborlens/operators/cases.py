@@ -13,6 +13,9 @@ from laborlens.operators.cleaning import union_periods
 from laborlens.settings import DATE_COLUMNS, INTEGER_FIELDS
 from laborlens.sources.tables import coerce_dates, path_exists, standardize_columns
 
+# Bounds the hash values that are broadcast to find cases of two releases.
+CASE_MARKS = 1 << 22
+
 
 def repeated_cases(releases: dict[str, DataFrame]) -> DataFrame:
     """Case numbers on two or more rows across releases, with counts per release.
@@ -141,8 +144,10 @@ def release_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Fields whose values differ between two releases, for cases in both.
 
     For every case and field that both releases have, the sets of distinct
-    non-null values are compared: text as stored, dates by day.  Only rows of
-    shared cases are aggregated, in the partitioning of the join that finds them.
+    non-null values are compared: text as stored, dates by day.  Whole rows are
+    moved only if their case number's mark, one of ``CASE_MARKS`` hash values,
+    occurs for a case of both releases; the few others that share a mark drop
+    out once their case is complete.
     """
     releases = [coerce_dates(standardize_columns(df)) for df in (before, after)]
     fields = [c for c in releases[0].columns if c in releases[1].columns and c != "CASE_NUMBER"]
@@ -150,17 +155,22 @@ def release_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     def text(c: str) -> Column:
         return F.date_format(c, "yyyy-MM-dd") if c in DATE_COLUMNS else F.col(c).cast("string")
 
-    rows = [df.select("CASE_NUMBER", F.lit(side).alias("_side"), *[text(c).alias(c) for c in fields]) for side, df in enumerate(releases)]
-    shared = releases[0].select("CASE_NUMBER").intersect(releases[1].select("CASE_NUMBER"))
-    rows = rows[0].unionByName(rows[1]).join(shared, "CASE_NUMBER", "left_semi")
+    sides = [df.select("CASE_NUMBER", F.lit(side).alias("_side"), *[text(c).alias(c) for c in fields]) for side, df in enumerate(releases)]
+    rows = sides[0].unionByName(sides[1]).where(F.col("CASE_NUMBER").isNotNull()).withColumn("_hash", F.xxhash64("CASE_NUMBER"))
+    in_both = F.min("_side") < F.max("_side")
+    mark = F.pmod("_hash", F.lit(CASE_MARKS)).alias("_mark")
+    marks = rows.groupBy("_hash").agg(in_both.alias("_in_both")).where("_in_both").select(mark).distinct()
+    marked = rows.select("*", mark).join(F.broadcast(marks), "_mark", "left_semi")
 
     def values(c: str, side: int) -> Column:
         return F.array_sort(F.collect_set(F.when(F.col("_side") == side, F.col(c))))
 
-    sets = rows.groupBy("CASE_NUMBER").agg(
-        *[F.struct(F.lit(c).alias("column_name"), values(c, 0).alias("before"), values(c, 1).alias("after")).alias(c) for c in fields]
+    # Rows are brought together before they are grouped: sets of nearly unique cases take more room than the rows.
+    sets = marked.repartition("CASE_NUMBER").groupBy("CASE_NUMBER").agg(
+        in_both.alias("_in_both"),
+        *[F.struct(F.lit(c).alias("column_name"), values(c, 0).alias("before"), values(c, 1).alias("after")).alias(c) for c in fields],
     )
-    changes = sets.select("CASE_NUMBER", F.inline(F.array(*fields)))
+    changes = sets.where("_in_both").select("CASE_NUMBER", F.inline(F.array(*fields)))
     return changes.where(F.col("before") != F.col("after"))
 
 

@@ -84,6 +84,24 @@ def test_changes_swap_with_the_releases(spark):
     assert cases.release_changes(first, first).collect() == []
 
 
+def test_changes_move_only_rows_of_shared_cases(spark, monkeypatch):
+    first = spark.createDataFrame(FIRST, "CASE_NUMBER string, JOB_TITLE string, RECEIVED_DATE string")
+    second = spark.createDataFrame(SECOND, "CASE_NUMBER string, JOB_TITLE string, RECEIVED_DATE string")
+    expected = [("a", "JOB_TITLE", ("x", "y"), ("y",)), ("c", "JOB_TITLE", (), ("z",))]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changes = cases.release_changes(first, second)
+        assert rows_of(changes.collect()) == expected
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        # With a single mark every case is taken for a shared one at first.
+        monkeypatch.setattr(cases, "CASE_MARKS", 1)
+        assert rows_of(cases.release_changes(first, second).collect()) == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_processing_times_add_up(spark, medium_dir):
     rows = jobs.processing_times(spark, medium_dir).collect()
     total = sum(r.decided_rows + r.undecided_rows + r.impossible_rows for r in rows)
