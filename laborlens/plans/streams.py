@@ -12,11 +12,18 @@ from laborlens.session import run_dir
 from laborlens.sources.tables import stream_table
 from laborlens.streaming import jobs
 
+# Every micro-batch commits the state of all partitions, however little it reads, so small files are taken together.
+BATCH_BYTES = 1 << 30
+
+
+def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return stream_table(spark, data_dir, name, bytes_per_trigger=BATCH_BYTES)
+
 
 def stream_monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running distinct cases per decision month as filing rows arrive."""
     base = run_dir(spark, "stream_monthly_cases")
-    jobs.stream_monthly_cases(stream_table(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
+    jobs.stream_monthly_cases(_arriving(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
     return jobs.read_latest(spark, f"{base}/result")
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from laborlens.operators import frequencies
-from laborlens.plans import ingest, jobs
+from laborlens.plans import ingest, jobs, streams
 from laborlens.sources.tables import stream_table
 from laborlens.streaming import jobs as streaming
 
@@ -92,3 +93,12 @@ def test_workbook_stream_over_several_batches(spark, data_root, scratch):
     streaming.stream_convert_workbooks(stream_table(spark, tables, "workbook_files"), out, ck)
     assert spark.read.parquet(os.path.join(out, "rows")).select("batch").distinct().count() >= 2
     assert rows_of(streaming.converted_rows(spark, out).collect()) == rows_of(ingest.convert_workbooks(spark, source).collect())
+
+
+@pytest.mark.parametrize("name", ["stream_monthly_cases"])
+def test_small_files_share_a_micro_batch(spark, small_dir, scratch, name):
+    tables = _split_table(spark, small_dir, "filings", scratch, 6)
+    result = getattr(streams, name)(spark, tables)
+    base = result.inputFiles()[0].removeprefix("file://").partition("/result/")[0]
+    assert [f for f in os.listdir(os.path.join(base, "checkpoint", "commits")) if f.isdigit()] == ["0"]
+    assert rows_of(result.collect()) == rows_of(getattr(streams, name)(spark, small_dir).collect())
