@@ -37,7 +37,7 @@ def stream_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top-40 employer ranking kept current as filing rows arrive."""
     base = run_dir(spark, "stream_top_employers")
-    jobs.stream_top_employers(stream_table(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
+    jobs.stream_top_employers(_arriving(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
     return jobs.read_latest(spark, f"{base}/result")
 
 
