@@ -30,7 +30,7 @@ def stream_monthly_cases(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_contact_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfer contact list maintained as filing rows arrive."""
     base = run_dir(spark, "stream_contact_list")
-    jobs.stream_contact_list(stream_table(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
+    jobs.stream_contact_list(_arriving(spark, data_dir, "filings"), f"{base}/result", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/result")
 
 
@@ -44,5 +44,5 @@ def stream_top_employers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_convert_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workbooks converted as they land, with checkpointed progress."""
     base = run_dir(spark, "stream_convert_workbooks")
-    jobs.stream_convert_workbooks(stream_table(spark, data_dir, "workbook_files"), f"{base}/out", f"{base}/checkpoint")
+    jobs.stream_convert_workbooks(_arriving(spark, data_dir, "workbook_files"), f"{base}/out", f"{base}/checkpoint")
     return jobs.converted_rows(spark, f"{base}/out")

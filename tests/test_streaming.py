@@ -95,7 +95,7 @@ def test_workbook_stream_over_several_batches(spark, data_root, scratch):
     assert rows_of(streaming.converted_rows(spark, out).collect()) == rows_of(ingest.convert_workbooks(spark, source).collect())
 
 
-@pytest.mark.parametrize("name", ["stream_monthly_cases", "stream_top_employers"])
+@pytest.mark.parametrize("name", ["stream_monthly_cases", "stream_top_employers", "stream_contact_list"])
 def test_small_files_share_a_micro_batch(spark, small_dir, scratch, name):
     tables = _split_table(spark, small_dir, "filings", scratch, 6)
     result = getattr(streams, name)(spark, tables)
