@@ -462,8 +462,8 @@ RELEASE_CHANGES_SQL = (
 PROCESSING_TIMES_SQL = (
     f"WITH {RELEASES_CTE}, d AS (SELECT strftime(RECEIVED_DATE, '%Y-%m') AS received_month, upper({nonblank('VISA_CLASS')}) AS visa_class, "
     "date_diff('day', CAST(RECEIVED_DATE AS DATE), CAST(DECISION_DATE AS DATE)) AS days FROM releases WHERE RECEIVED_DATE IS NOT NULL) "
-    "SELECT received_month, visa_class, count_if(days >= 0)::BIGINT AS decided_rows, count_if(days IS NULL)::BIGINT AS undecided_rows, "
-    "count_if(days < 0)::BIGINT AS impossible_rows, quantile_cont(days, 0.5) FILTER (WHERE days >= 0) AS median_days, "
+    "SELECT received_month, visa_class, (count(*) FILTER (WHERE days >= 0))::BIGINT AS decided_rows, count_if(days IS NULL)::BIGINT AS undecided_rows, "
+    "(count(*) FILTER (WHERE days < 0))::BIGINT AS impossible_rows, quantile_cont(days, 0.5) FILTER (WHERE days >= 0) AS median_days, "
     "quantile_cont(days, 0.9) FILTER (WHERE days >= 0) AS p90_days FROM d GROUP BY ALL"
 )
 EMPLOYER_PAY_AGAINST_MARKET_SQL = (
